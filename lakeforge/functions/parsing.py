@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma-separated field: either double-quoted (a doubled quote stands for one
-# quote inside) or any run of characters up to the next comma.
-_QUOTED_FIELD = r'(?:^|{sep})("(?:[^"]|"")*"|[^{sep}]*)'
+# A separator followed by a field that is either double-quoted (a doubled quote
+# stands for one quote inside) or any run of characters up to the next separator.
+# The line is matched with one separator put in front, so that no match is empty.
+_QUOTED_FIELD = r'{sep}("(?:[^"]|"")*"|[^{sep}]*)'
 
 # Whole-number text: optional leading minus, ASCII digits only.
 INTEGER_TEXT = r"^-?[0-9]+$"
@@ -28,7 +29,7 @@ def split_quoted(line: Column, sep: str = ",") -> Column:
     inside a quoted field becomes one quote. An empty line gives one empty field.
     """
     pattern = _QUOTED_FIELD.format(sep=sep)
-    raw = F.regexp_extract_all(line, F.lit(pattern), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
