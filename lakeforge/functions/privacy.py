@@ -67,8 +67,8 @@ def mask_email_domain(c: Column, ch: str = "*") -> Column:
     whose result is two characters shorter than the input.
     """
     at = F.instr(c, "@") - 1
-    rel = F.locate(".", c, at + 2)  # 1-based position of the first '.' after '@', 0 if none
-    dot = rel - 1
+    rel = F.instr(c.substr(at + 2, F.length(c)), ".")  # 1-based within the text after '@', 0 if none
+    dot = at + rel
     kept = F.concat(
         c.substr(F.lit(1), F.lit(1)),
         _stars(at - 2, ch),

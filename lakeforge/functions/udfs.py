@@ -9,6 +9,8 @@ through instead of failing on it.
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -34,3 +36,27 @@ def register_python_upper(spark: SparkSession, name: str = PY_UPPER_NAME) -> str
     """Register the vectorised Python upper-caser for SQL; returns the name."""
     spark.udf.register(name, upper_text_vectorised)
     return name
+
+
+def _normalise_object(text):
+    if text is None:
+        return None
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    if not isinstance(value, dict):
+        return None
+    flat = {k: (v if v is None or isinstance(v, str) else json.dumps(v)) for k, v in value.items()}
+    return json.dumps(flat)
+
+
+@F.pandas_udf(StringType())
+def normalise_json_object(s: pd.Series) -> pd.Series:
+    """Rewrite JSON object text with each key once (last occurrence wins).
+
+    Values become strings (numbers and booleans as their JSON text, JSON null
+    stays null). Text that is not one JSON object becomes NULL. Spark's map
+    parser rejects repeated keys, so this small vectorised step runs first.
+    """
+    return s.map(_normalise_object)
