@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Timestamp text with microseconds and offset, so text exports round-trip exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# NULL is written as an empty unquoted field and empty text as "". On read, the
+# parser reports an unquoted empty field as this marker (turned into NULL) and
+# "" as empty text, so both survive the round trip.
+_READ_NULL_MARKER = "\u0000"
 
 
 class JsonSeparatorError(ValueError):
@@ -30,6 +34,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: boo
         .option("header", header)
         .option("sep", sep)
         .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -41,6 +47,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True, s
         .option("header", header)
         .option("sep", sep)
         .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("nullValue", _READ_NULL_MARKER)
         .option("mode", "FAILFAST")
         .csv(path)
     )
