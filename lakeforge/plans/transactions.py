@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeforge.functions.parsing import money, money_sum, us_date, utc_date
+from lakeforge.functions.parsing import money, money_sum, number_or_null, strict_integer, us_date, utc_date
 from lakeforge.operators.relational import exact_dedup, latest_per_key
 from lakeforge.sources.tables import TXN_COLUMNS, read_table, table_path
 
@@ -243,3 +243,22 @@ TXN_SPENDBY_STANDARDISE_SQL = """
 TXN_SQL_ON_FILES_SQL = """
     SELECT state, count(*)::BIGINT AS rows, count(DISTINCT custno)::BIGINT AS customers FROM txns GROUP BY state
 """
+
+
+def state_amounts_from_export(spark: SparkSession, path: str, threshold: float = 100.0) -> DataFrame:
+    """From a wide headerless CSV export of transactions, fields 0, 3 and 7 typed by position.
+
+    Only the three fields are projected, so the CSV reader parses no more
+    than it needs. Empty or non-numeric text is NULL; rows whose amount is not
+    above ``threshold`` (or is NULL) are dropped.
+    """
+    raw = spark.read.csv(path)
+    picked = raw.select(
+        strict_integer(F.col("_c0"), "bigint").alias("txnno"),
+        number_or_null(F.col("_c3"), "float", trim=False).alias("amount"),
+        F.nullif(F.col("_c7"), F.lit("")).alias("state"),
+    )
+    return picked.where(F.col("amount") > F.lit(threshold))
+
+
+TXN_STATE_AMOUNTS_SQL = "SELECT txnno, amount::FLOAT AS amount, nullif(state, '') AS state FROM txns WHERE amount::FLOAT > 100"
