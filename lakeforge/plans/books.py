@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.operators.layout import spread
 from lakeforge.sources.tables import read_table
 
 BOOK_SCHEMA = (
@@ -65,7 +66,7 @@ def incomplete_elements(elements: DataFrame) -> DataFrame:
 
 def book_catalog_clean(spark: SparkSession, data_dir: str, view: str = "books") -> DataFrame:
     """Cleaned book rows of every catalogue file, registered as a temporary view."""
-    books = parse_books(book_elements(read_table(spark, data_dir, "book_xml")))
+    books = parse_books(book_elements(spread(read_table(spark, data_dir, "book_xml"))))
     books.createOrReplaceTempView(view)
     return spark.table(view)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions.parsing import split_lines
+from lakeforge.operators.layout import spread
 from lakeforge.sources.tables import read_table
 
 # Lower-case ASCII vowels that make a word count as vowel-initial.
@@ -23,14 +24,18 @@ def tokens_of_lines(text) -> F.Column:
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Occurrences of every token, case-sensitive, across all documents."""
+    """Occurrences of every token, case-sensitive, across all documents.
+
+    Callers pass documents spread over the cluster (see
+    :func:`lakeforge.operators.layout.spread`) so tokenising runs in parallel.
+    """
     words = docs.select(F.explode(tokens_of_lines(F.col(text_col))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def doc_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each space-separated word occurs across all document lines."""
-    return word_counts(read_table(spark, data_dir, "documents").select("text"))
+    return word_counts(spread(read_table(spark, data_dir, "documents").select("text")))
 
 
 def top_words(counts: DataFrame, k: int = 5) -> DataFrame:
@@ -48,7 +53,7 @@ def doc_top5_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doc_vowel_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, tokens starting with a lower-case ASCII vowel, and all tokens."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", F.split("text", " ", -1).alias("t"))
+    docs = spread(read_table(spark, data_dir, "documents")).select("doc_id", F.split("text", " ", -1).alias("t"))
     vowel = F.filter(F.col("t"), lambda w: F.substring(w, 1, 1).isin(VOWELS))
     return docs.select(
         "doc_id", F.size(vowel).cast("int").alias("vowel_words"), F.size("t").cast("int").alias("words")

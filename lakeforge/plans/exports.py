@@ -109,8 +109,8 @@ def load_txn_days(spark: SparkSession, data_dir: str, target: str, days: list |
     ``days=None`` loads every day, unparsable dates included as the NULL day.
     Dynamic partition overwrite replaces only the days written, so finished
     days are never rewritten by other days and a restarted day is replaced whole.
-    Rows are clustered by day (and a hash of the transaction number, so a busy
-    day is spread over several tasks) to keep the file count per day small.
+    Rows are rebalanced by day before the write: adaptive execution keeps the
+    file count per day small and splits an unusually busy day over several tasks.
     """
     t = _txns(spark, data_dir).withColumn("txn_day", us_date(F.col("txndate")))
     if days is not None:
@@ -118,9 +118,8 @@ def load_txn_days(spark: SparkSession, data_dir: str, target: str, days: list |
         if None in days:
             wanted = wanted | F.col("txn_day").isNull()
         t = t.where(wanted)
-    spread = F.pmod(F.xxhash64("txnno"), F.lit(4))
     (
-        t.repartition("txn_day", spread)
+        t.hint("rebalance", "txn_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("txn_day")

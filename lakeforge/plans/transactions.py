@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions.parsing import money, money_sum, number_or_null, strict_integer, us_date, utc_date
+from lakeforge.operators.layout import rows_per_partition
 from lakeforge.operators.relational import exact_dedup, latest_per_key
 from lakeforge.sources.tables import TXN_COLUMNS, read_table, table_path
 
@@ -172,8 +173,7 @@ def txn_amount_summary(spark: SparkSession, data_dir: str, accuracy: int = 10_00
 
 def txn_partition_counts(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
     """Spread the table round-robin over ``partitions`` partitions and count rows in each."""
-    t = read_table(spark, data_dir, "txns").select("txnno").repartition(partitions)
-    return t.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))
+    return rows_per_partition(read_table(spark, data_dir, "txns").select("txnno"), partitions)
 
 
 def state_rows_and_customers(txns: DataFrame) -> DataFrame:
