@@ -202,3 +202,32 @@ NOTE_PHONE_EXTRACT_SQL = """
         SELECT profile_id, regexp_extract_all(note, '([0-9]{3}-[0-9]{3}-[0-9]{4}|[0-9]{3} [0-9]{3} [0-9]{4}|[0-9]{10})', 1) AS m
         FROM contact_profiles WHERE note IS NOT NULL))
 """
+PROFILE_EMAIL_LOCAL_MASK_SQL = """
+    SELECT profile_id, CASE WHEN email IS NULL THEN NULL WHEN strpos(email, '@') - 1 >= 3
+           THEN left(email, 1) || repeat('*', strpos(email, '@') - 3) || substr(email, strpos(email, '@') - 1)
+           ELSE repeat('*', length(email)) END AS email_masked FROM contact_profiles
+"""
+PROFILE_SSN_CONDITIONAL_MASK_SQL = """
+    SELECT profile_id, CASE WHEN regexp_matches(ssn, '^[0-9]{3}-[0-9]{2}-[0-9]{4}') THEN repeat('*', length(ssn))
+                            ELSE ssn END AS ssn_masked FROM contact_profiles
+"""
+PROFILE_NAME_POSITIONAL_MASK_SQL = """
+    SELECT profile_id, CASE WHEN full_name IS NULL THEN NULL WHEN length(full_name) >= 5
+           THEN left(full_name, 2) || repeat('*', length(full_name) - 4) || right(full_name, 2)
+           ELSE repeat('*', length(full_name)) END AS name_masked FROM contact_profiles
+"""
+CONTACT_PII_INVENTORY_SQL = """
+    SELECT profile_id,
+           coalesce(len(regexp_extract_all(note, '([0-9]{3}-[0-9]{3}-[0-9]{4}|[0-9]{3} [0-9]{3} [0-9]{4}|[0-9]{10})', 1)), 0)::INT AS note_phones,
+           coalesce(regexp_matches(ssn, '^[0-9]{3}-[0-9]{2}-[0-9]{4}'), false) AS ssn_like,
+           coalesce(regexp_matches(note, '[0-9]{3}-[0-9]{2}-[0-9]{4}'), false) AS note_ssn_like,
+           coalesce(regexp_matches(email, '^[^@]+@[^@]*\\.[^@]*$'), false) AS email_ok
+    FROM contact_profiles
+"""
+PROFILE_LANGUAGES_EXPLODE_SQL = """
+    SELECT profile_id, (generate_subscripts(languages, 1) - 1)::INT AS pos, unnest(languages) AS language,
+           len(languages)::INT AS language_count
+    FROM contact_profiles WHERE len(languages) > 0
+    UNION ALL
+    SELECT profile_id, NULL, NULL, len(languages)::INT FROM contact_profiles WHERE languages IS NULL OR len(languages) = 0
+"""

@@ -65,3 +65,9 @@ NATION_SEGMENT_LAST_ORDER_SQL = """
     WHERE o_custkey IS NOT NULL
     GROUP BY 1, 2
 """
+ORDER_QTY_ZEROS_LAST_SQL = """
+    SELECT l_orderkey,
+           list_concat(list_sort(list_filter(c, lambda x: x <> 0)), list_filter(c, lambda x: x = 0)) AS codes
+    FROM (SELECT l_orderkey, list((floor(l_quantity)::BIGINT % 5)::INT) AS c FROM lineitem
+          WHERE l_quantity IS NOT NULL GROUP BY l_orderkey)
+"""

@@ -15,6 +15,11 @@ CASES = [
     (ct.profile_phone_mask, ct.PROFILE_PHONE_MASK_SQL),
     (ct.profile_email_domain_mask, ct.PROFILE_EMAIL_DOMAIN_MASK_SQL),
     (ct.note_phone_extract, ct.NOTE_PHONE_EXTRACT_SQL),
+    (ct.profile_email_local_mask, ct.PROFILE_EMAIL_LOCAL_MASK_SQL),
+    (ct.profile_ssn_conditional_mask, ct.PROFILE_SSN_CONDITIONAL_MASK_SQL),
+    (ct.profile_name_positional_mask, ct.PROFILE_NAME_POSITIONAL_MASK_SQL),
+    (ct.contact_pii_inventory, ct.CONTACT_PII_INVENTORY_SQL),
+    (ct.profile_languages_explode, ct.PROFILE_LANGUAGES_EXPLODE_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     (tx.txn_spendby_standardise, tx.TXN_SPENDBY_STANDARDISE_SQL),
     (tx.txn_sql_on_files, tx.TXN_SQL_ON_FILES_SQL),
     (orders.nation_segment_last_order, orders.NATION_SEGMENT_LAST_ORDER_SQL),
+    (orders.order_qty_zeros_last, orders.ORDER_QTY_ZEROS_LAST_SQL),
 ]
 
 
@@ -64,3 +65,14 @@ def test_partition_counts_cover_table(spark, small_dir):
 def test_rank_per_state_pre_limits_before_shuffle(spark, small_dir):
     plan = tx.txn_rank_per_state(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_state_amounts_from_export(spark, tiny_dir, tmp_path):
+    path = str(tmp_path / "wide")
+    spark.read.parquet(f"{tiny_dir}/txns.parquet").write.csv(path)
+    assert_same_bag(tx.state_amounts_from_export(spark, path, 100.0), tiny_dir, tx.TXN_STATE_AMOUNTS_SQL)
+
+
+def test_zeros_last_literal(spark):
+    df = spark.createDataFrame([([3, 0, -1, 0, 2],)], "a array<int>")
+    assert df.select(orders.zeros_last(F.col("a")).alias("z")).first()["z"] == [-1, 2, 3, 0, 0]
