@@ -7,6 +7,9 @@ cuts the lineage in the shared checkpoint folder, and rewrites just those
 buckets with dynamic partition overwrite. Buckets without changes are not
 rewritten. Because the latest version always wins, replaying a batch after a
 restart leaves the table unchanged.
+
+The bucket count is chosen when the table is first written and stored with
+its rows, so later merges hash keys the same way whatever their settings.
 """
 
 from __future__ import annotations
@@ -21,19 +24,21 @@ from lakeforge.operators.relational import latest_per_key
 from lakeforge.session import cut_lineage
 
 BUCKET_COL = "_bucket"
+BUCKETS_COL = "_buckets"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _stored_bucket_count(spark: SparkSession, target: str) -> int | None:
+    """Bucket count of an existing table (one row read), or None when there is no table."""
     try:
-        spark.read.parquet(path).schema
-        return True
+        row = spark.read.parquet(target).select(BUCKETS_COL).limit(1).collect()
     except AnalysisException:
-        return False
+        return None
+    return row[0][0] if row else None
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    """The stored table without its bucket column."""
-    return spark.read.parquet(target).drop(BUCKET_COL)
+    """The stored table without its bucket columns."""
+    return spark.read.parquet(target).drop(BUCKET_COL, BUCKETS_COL)
 
 
 def merge_latest(
@@ -42,13 +47,23 @@ def merge_latest(
     changes: DataFrame,
     keys: Sequence[str],
     order_col: str,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> None:
-    """Upsert ``changes`` into the table at ``target``: per key, the greatest ``order_col`` wins."""
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    latest = latest_per_key(changes, keys, order_col).withColumn(BUCKET_COL, bucket)
+    """Upsert ``changes`` into the table at ``target``: per key, the greatest ``order_col`` wins.
+
+    ``buckets`` applies when the table is created (default: the session's
+    shuffle partition count, so it follows the cluster's size).
+    """
+    stored = _stored_bucket_count(spark, target)
+    n = stored or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
+    latest = (
+        latest_per_key(changes, keys, order_col)
+        .withColumn(BUCKETS_COL, F.lit(n))
+        .withColumn(BUCKET_COL, bucket)
+    )
     writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if not _exists(spark, target):
+    if stored is None:
         latest.write.mode("overwrite").options(**writer_opts).partitionBy(BUCKET_COL).parquet(target)
         return
     current = spark.read.parquet(target)

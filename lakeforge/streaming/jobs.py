@@ -87,7 +87,7 @@ def dedup_stream(
     return spark.read.parquet(target).select(*TXN_COLUMNS)
 
 
-def upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str, buckets: int = 64) -> DataFrame:
+def upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str, buckets: int | None = None) -> DataFrame:
     """Merge every micro-batch into a table holding the latest version of each transaction."""
     rows = transaction_stream(spark, source)
 
