@@ -135,7 +135,7 @@ def txn_daily_reload(spark: SparkSession, data_dir: str, target: str | None = No
     """Day-partitioned load of all transactions, then a restarted reload of the latest day."""
     out = target or fresh_dir(spark, "txns-by-day")
     load_txn_days(spark, data_dir, out)
-    last = read_txn_days(spark, out).agg(F.max("txn_day")).first()[0]
+    last = _txns(spark, data_dir).agg(F.max(us_date(F.col("txndate")))).first()[0]
     load_txn_days(spark, data_dir, out, [last])
     return read_txn_days(spark, out)
 
