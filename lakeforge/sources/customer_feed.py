@@ -28,10 +28,12 @@ def parse_feed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Returns the five typed columns (a field that is missing or not a valid value
     of its type is NULL), ``raw_id`` (the first field as text, quotes removed,
-    empty as NULL), ``malformed`` and the raw ``line``.
+    empty as NULL), ``malformed``, the raw ``line`` and any other input columns
+    (such as the file path) unchanged.
     """
+    carried = [c for c in lines.columns if c not in (line_col, "line", *FEED_COLUMNS, "raw_id", "malformed")]
     split = lines.where(F.col(line_col) != "").select(
-        F.col(line_col).alias("line"), split_quoted(F.col(line_col)).alias("_f")
+        *carried, F.col(line_col).alias("line"), split_quoted(F.col(line_col)).alias("_f")
     )
     f = F.col("_f")
     raw_id, raw_age = field(f, 0), field(f, 3)
@@ -49,6 +51,7 @@ def parse_feed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         raw_id.alias("raw_id"),
         (~well_formed).alias("malformed"),
         "line",
+        *carried,
     )
 
 

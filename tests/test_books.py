@@ -62,3 +62,9 @@ def test_truncated_file(spark):
     r = rows[0]
     assert (r["id"], r["price"], r["description"], r["FirstName"], r["LastName"]) == ("b1", None, "a b c & d", "Last", " First")
     assert bk.incomplete_elements(elements).first()["incomplete"] == 1
+
+
+def test_incomplete_matches_duckdb(spark, small_dir):
+    from tests.compare import assert_same_bag
+
+    assert_same_bag(bk.book_catalog_incomplete(spark, small_dir), small_dir, bk.BOOK_CATALOG_INCOMPLETE_SQL)

@@ -21,6 +21,7 @@ CASES = [
     (cf.cust_feed_key_duplicates, cf.CUST_FEED_KEY_DUPLICATES_SQL),
     (cf.cust_feed_non_numeric_ids, cf.CUST_FEED_NON_NUMERIC_IDS_SQL),
     (cf.cust_feed_describe, cf.CUST_FEED_DESCRIBE_SQL),
+    (cf.cust_feed_file_quality, cf.CUST_FEED_FILE_QUALITY_SQL),
 ]
 
 
