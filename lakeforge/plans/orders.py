@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.operators.relational import lookup_join
 from lakeforge.sources.tables import read_table
 
 
@@ -14,8 +15,8 @@ def nation_segment_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
     Orders without a customer key are dropped; orders whose customer or nation is
     missing still count, under a NULL nation or segment. Orders are first reduced
     to one row per customer (map-side combined, so a very active customer is not
-    a hot spot), then joined to the customer and nation dimensions. Nation is a
-    fixed list of countries, so broadcasting it is bounded; the customer join is
+    a hot spot), then joined to the customer and nation dimensions. The nation
+    lookup is broadcast after its row count is checked; the customer join is
     left to Spark, which broadcasts it only when its measured size allows.
     """
     orders = read_table(spark, data_dir, "orders").where(F.col("o_custkey").isNotNull())
@@ -25,9 +26,8 @@ def nation_segment_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     customer = read_table(spark, data_dir, "customer").select("c_custkey", "c_nationkey", "c_mktsegment")
     nation = read_table(spark, data_dir, "nation").select("n_nationkey", "n_name")
-    enriched = per_customer.join(customer, per_customer.o_custkey == customer.c_custkey, "left").join(
-        F.broadcast(nation), F.col("c_nationkey") == F.col("n_nationkey"), "left"
-    )
+    with_customer = per_customer.join(customer, per_customer.o_custkey == customer.c_custkey, "left")
+    enriched = lookup_join(with_customer, nation, with_customer.c_nationkey == nation.n_nationkey, "left")
     return enriched.groupBy(F.upper("n_name").alias("nation"), F.col("c_mktsegment").alias("segment")).agg(
         F.max("last_order_date").alias("last_order_date"),
         F.sum("amount").cast("double").alias("total_amount"),

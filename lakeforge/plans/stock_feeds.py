@@ -16,6 +16,7 @@ Layouts seen in the feeds:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,10 +152,18 @@ def read_store(spark: SparkSession, store: str, fmt: str = "parquet") -> DataFra
 
 
 def migrate_hourly(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Convert every feed file into Parquet and ORC stores, one batch per file."""
-    rows = rows_by_header(feed_lines(spark, data_dir))
-    append_hourly_batches(rows, f"{out_dir}/parquet", "parquet")
-    append_hourly_batches(rows, f"{out_dir}/orc", "orc")
+    """Convert every feed file into Parquet and ORC stores, one batch per file.
+
+    The header-matched rows feed several writes (one per layout and format), so
+    they are kept for the duration of the job instead of being rebuilt each
+    time; lost blocks are recomputed from their lineage.
+    """
+    rows = rows_by_header(feed_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_hourly_batches(rows, f"{out_dir}/parquet", "parquet")
+        append_hourly_batches(rows, f"{out_dir}/orc", "orc")
+    finally:
+        rows.unpersist()
 
 
 def as_text_columns(store: DataFrame) -> DataFrame:
