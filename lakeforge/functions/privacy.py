@@ -63,8 +63,8 @@ def mask_email_domain(c: Column, ch: str = "*") -> Column:
 
     With ``at`` the position of the first '@' and ``dot`` that of the first '.'
     after it (0-based): the first character, ``at-2`` stars, ``dot-at-4`` stars,
-    then everything from position ``dot-3``. This keeps the established rule,
-    whose result is two characters shorter than the input.
+    then everything from position ``dot-3``. By this rule the result is two
+    characters shorter than the input.
     """
     at = F.instr(c, "@") - 1
     rel = F.instr(c.substr(at + 2, F.length(c)), ".")  # 1-based within the text after '@', 0 if none

@@ -19,7 +19,7 @@ FAST = settings(max_examples=12, deadline=None, suppress_health_check=list(Healt
 
 
 def python_fields(line: str) -> list[str]:
-    """Reference split with Python's csv module (quote doubling, commas inside quotes)."""
+    """Plain-Python split with the csv module (quote doubling, commas inside quotes)."""
     return next(csv.reader(io.StringIO(line))) if line else [""]
 
 
