@@ -68,14 +68,17 @@ def lookup_join(
     on: Column | str | Sequence[str],
     how: str = "left",
     row_limit: int = BROADCAST_ROW_LIMIT,
+    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a lookup, broadcasting the lookup only when its size is checked small.
 
-    The lookup's row count is measured first (a cheap job on a dimension); above
+    The lookup's row count is measured first (a cheap job on a dimension), or
+    that of ``bounded_by``, a cheaper input the lookup has no more rows than
+    (for example the raw table a grouped lookup is built from). Above
     ``row_limit`` the join is left to Spark's shuffle join, which adaptive
     execution may still convert at run time.
     """
-    if lookup.count() <= row_limit:
+    if (bounded_by if bounded_by is not None else lookup).count() <= row_limit:
         lookup = F.broadcast(lookup)
     return facts.join(lookup, on, how)
 

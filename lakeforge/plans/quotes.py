@@ -118,6 +118,13 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     return typed
 
 
+def quote_rejected_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote rows whose rate is missing or not a number, per file and rate text, for return to the source."""
+    rows = split_tilde(quote_lines(spark, data_dir), QUOTE_COLUMNS)
+    bad = rows.where(number_or_null(F.col("closing_rate"), "double").isNull())
+    return bad.groupBy("source_file", F.col("closing_rate").alias("rate")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def quote_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inferred name and type of each column of the quote files that carry a header."""
     return infer_column_types(quote_lines(spark, data_dir))
@@ -234,3 +241,12 @@ QUOTE_CURATE_PUBLISH_SQL = """
       LATERAL (SELECT trunc(closerate)::INT AS numeric_closerate)
     WHERE exchange IS NOT NULL AND stock IS NOT NULL AND closerate IS NOT NULL
 """
+QUOTE_REJECTED_RATES_SQL = f"""
+    SELECT source_file, closing_rate AS rate, count(*)::BIGINT AS rows FROM (
+      SELECT nullif(f[3], '') AS closing_rate, path AS source_file
+      FROM (SELECT path, string_split(line, '~') AS f FROM quote_lines
+            WHERE line <> '' AND line <> 'exchange_name~stock_name~closing_rate'))
+    WHERE closing_rate IS NULL
+       OR NOT regexp_full_match(trim(closing_rate), '[-+]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][-+]?[0-9]+)?')
+    GROUP BY 1, 2
+"""

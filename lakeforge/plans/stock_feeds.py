@@ -28,6 +28,7 @@ from lakeforge.sources.tables import read_table
 STOCK_COLUMNS = ["stock", "value", "incr", "maxrate", "cat", "minrate", "dur_mth", "ipo"]
 HEADER_A = "stock~value~incr~maxrate~cat"
 HEADER_B = "stock~value~maxrate~minrate~dur_mth~incr"
+HEADER_D = "stock~value~incr~maxrate~ipo"
 DOUBLE_COLUMNS = ["value", "maxrate"]
 INT_COLUMNS = ["minrate", "dur_mth", "ipo"]
 
@@ -69,7 +70,7 @@ def with_layout(rows: DataFrame) -> DataFrame:
         F.when((F.col("header") == HEADER_A) & (F.col("_text_incr") == 0), "A")
         .when(F.col("header") == HEADER_A, "C")
         .when(F.col("header") == HEADER_B, "B")
-        .when(F.col("header") == "stock~value~incr~maxrate~ipo", "D")
+        .when(F.col("header") == HEADER_D, "D")
     )
     return rows.join(bad_incr, "path").withColumn("layout", layout).drop("_text_incr")
 
@@ -117,6 +118,14 @@ def stock_feed_union_widen(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name([c, b]).select("stock", "value", "incr", "maxrate", "cat", "minrate", "dur_mth")
 
 
+def stock_feed_layout_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file: its header, its layout (A, B, C, D or NULL) and its number of data lines."""
+    rows = layout_rows(spark, data_dir)
+    return rows.groupBy(F.col("path").alias("source_file"), "header", "layout").agg(
+        F.count(F.lit(1)).alias("data_lines")
+    )
+
+
 def batch_id(path: Column) -> Column:
     """A partition-safe identifier of the source file of a batch."""
     return F.regexp_replace(path, r"[^A-Za-z0-9_.-]", "_")
@@ -206,7 +215,8 @@ _ROWS_SQL = """
                  '[-+]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][-+]?[0-9]+)?')) AS t FROM r GROUP BY path),
     rows AS (SELECT r.*, CASE WHEN header = 'stock~value~incr~maxrate~cat' AND t = 0 THEN 'A'
                               WHEN header = 'stock~value~incr~maxrate~cat' THEN 'C'
-                              WHEN header = 'stock~value~maxrate~minrate~dur_mth~incr' THEN 'B' END AS layout
+                              WHEN header = 'stock~value~maxrate~minrate~dur_mth~incr' THEN 'B'
+                              WHEN header = 'stock~value~incr~maxrate~ipo' THEN 'D' END AS layout
              FROM r JOIN f USING (path))
 """.format(cols=", ".join(f"nullif(v[list_position(n, '{c}')], '') AS {c}" for c in STOCK_COLUMNS))
 _NUM = "CASE WHEN regexp_full_match({c}, '[-+]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][-+]?[0-9]+)?') THEN try_cast({c} AS DOUBLE) END"
@@ -238,3 +248,6 @@ STOCK_DAILY_EVOLVE_SQL = _ROWS_SQL + f"""
            {_INT.format(c='minrate')} AS minrate, {_INT.format(c='dur_mth')} AS dur_mth, {_INT.format(c='ipo')} AS ipo
     FROM rows
 """
+STOCK_FEED_LAYOUT_INVENTORY_SQL = _ROWS_SQL + """
+    SELECT path AS source_file, header, layout, count(*)::BIGINT AS data_lines FROM rows GROUP BY 1, 2, 3
+"""

@@ -20,6 +20,7 @@ CASES = [
     (qt.quote_null_threshold, qt.QUOTE_NULL_THRESHOLD_SQL),
     (qt.quote_null_drop, qt.QUOTE_NULL_DROP_SQL),
     (qt.quote_curate_publish, qt.QUOTE_CURATE_PUBLISH_SQL),
+    (qt.quote_rejected_rates, qt.QUOTE_REJECTED_RATES_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (sf.stock_feed_union_widen, sf.STOCK_FEED_UNION_WIDEN_SQL),
     (sf.stock_hourly_migrate, sf.STOCK_HOURLY_MIGRATE_SQL),
     (sf.stock_daily_evolve, sf.STOCK_DAILY_EVOLVE_SQL),
+    (sf.stock_feed_layout_inventory, sf.STOCK_FEED_LAYOUT_INVENTORY_SQL),
 ]
 
 
