@@ -1,8 +1,8 @@
 """Upserts into a stored table without a table format that supports MERGE.
 
 The table is Parquet partitioned by a hash bucket of its key. A merge reads
-only the buckets its changes touch (the semi-join on the bucket column lets
-Spark prune the others at run time), keeps the latest version of every key,
+only the buckets its changes touch (a partition filter on the bucket column,
+so untouched buckets are never scanned), keeps the latest version of every key,
 cuts the lineage in the shared checkpoint folder, and rewrites just those
 buckets with dynamic partition overwrite. Buckets without changes are not
 rewritten. Because the latest version always wins, replaying a batch after a
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +67,12 @@ def merge_latest(
     if stored is None:
         latest.write.mode("overwrite").options(**writer_opts).partitionBy(BUCKET_COL).parquet(target)
         return
-    current = spark.read.parquet(target)
-    touched = latest.select(BUCKET_COL).distinct()
-    affected = current.join(touched, BUCKET_COL, "left_semi")
-    merged = latest_per_key(affected.unionByName(latest), keys, order_col)
-    merged = cut_lineage(merged)
-    merged.write.mode("overwrite").options(**writer_opts).partitionBy(BUCKET_COL).parquet(target)
+    latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # At most ``n`` small integers: the partition filter lets the scan skip untouched buckets.
+        touched = [r[0] for r in latest.select(BUCKET_COL).distinct().collect()]
+        affected = spark.read.parquet(target).where(F.col(BUCKET_COL).isin(touched))
+        merged = cut_lineage(latest_per_key(affected.unionByName(latest), keys, order_col))
+        merged.write.mode("overwrite").options(**writer_opts).partitionBy(BUCKET_COL).parquet(target)
+    finally:
+        latest.unpersist()
