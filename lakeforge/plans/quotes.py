@@ -250,3 +250,14 @@ QUOTE_REJECTED_RATES_SQL = f"""
        OR NOT regexp_full_match(trim(closing_rate), '[-+]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][-+]?[0-9]+)?')
     GROUP BY 1, 2
 """
+QUOTE_STOCK_PARTITION_READ_SQL = """
+    WITH c AS (
+      SELECT nullif(f[1], '') AS exchange, lower(nullif(f[2], '')) AS stock,
+             CASE WHEN regexp_full_match(trim(f[3]), '[-+]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][-+]?[0-9]+)?')
+                  THEN try_cast(trim(f[3]) AS DECIMAL(10,2)) END AS closerate
+      FROM (SELECT string_split(line, '~') AS f FROM quote_lines
+            WHERE line <> '' AND line <> 'exchange_name~stock_name~closing_rate')),
+    s AS (SELECT stock FROM c GROUP BY stock ORDER BY count(*) DESC, stock NULLS FIRST LIMIT 1)
+    SELECT DISTINCT exchange, stock, closerate, trunc(closerate)::INT AS numeric_closerate FROM c
+    WHERE stock = (SELECT stock FROM s) AND exchange IS NOT NULL AND closerate IS NOT NULL
+"""

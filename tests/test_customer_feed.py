@@ -106,3 +106,10 @@ def test_cleanse_splits_every_line(spark, small_dir, tmp_path):
 def test_not_null_strict_mode_raises(spark, small_dir):
     with pytest.raises(cf.RequiredColumnError, match="id"):
         cf.cust_feed_not_null_check(spark, small_dir, strict=True)
+
+
+def test_any_row_per_id_keeps_whole_rows(spark, small_dir):
+    got = cf.cust_feed_any_row_per_id(spark, small_dir)
+    accepted = cf.cust_feed_dropmalformed_scan(spark, small_dir)
+    assert got.count() == accepted.select("id").distinct().count()
+    assert got.subtract(accepted).count() == 0  # every survivor is one whole accepted row

@@ -76,3 +76,18 @@ def test_state_amounts_from_export(spark, tiny_dir, tmp_path):
 def test_zeros_last_literal(spark):
     df = spark.createDataFrame([([3, 0, -1, 0, 2],)], "a array<int>")
     assert df.select(orders.zeros_last(F.col("a")).alias("z")).first()["z"] == [-1, 2, 3, 0, 0]
+
+
+def test_amount_summary(spark, small_dir):
+    import math
+
+    r = tx.txn_amount_summary(spark, small_dir).first()
+    pdf = duckdb_rows(small_dir, "SELECT amount FROM txns WHERE amount IS NOT NULL")
+    vals = sorted(pdf.amount)
+    n = len(vals)
+    exact = duckdb_rows(small_dir, "SELECT count(amount) c, avg(amount) m, stddev_samp(amount) s, min(amount) lo, max(amount) hi FROM txns").iloc[0]
+    assert r["count"] == exact.c and r["min"] == exact.lo and r["max"] == exact.hi
+    assert abs(r["mean"] - exact.m) < 1e-9 and abs(r["stddev"] - exact.s) < 1e-9
+    for q, v in ((0.25, r["p25"]), (0.5, r["p50"]), (0.75, r["p75"])):
+        ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+        assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n
