@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeforge.plans import customer_feed as cf
 from lakeforge.sources import customer_feed as feed
