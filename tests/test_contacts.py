@@ -111,3 +111,45 @@ def test_languages_explode(spark, small_dir):
         "sum(CASE WHEN languages IS NULL OR size(languages) = 0 THEN 1 ELSE size(languages) END)"
     ).first()[0]
     assert res.count() == total
+
+
+def python_props(text):
+    """Plain-Python reading of the property text: (typed fields, corrupt text, string map)."""
+    import json
+
+    if text is None:
+        return (None, None, None, None), None, {}
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return (None, None, None, None), text, {}
+
+    def typed(key, kinds):
+        v = obj.get(key)
+        return v if isinstance(v, kinds) and not (isinstance(v, bool) and bool not in kinds) else None
+
+    fields = (typed("tier", (str,)), typed("visits", (int,)), typed("opt_in", (bool,)), typed("eye", (str,)))
+    as_text = {k: (v if v is None or isinstance(v, str) else json.dumps(v)) for k, v in obj.items()}
+    return fields, None, as_text
+
+
+def test_props_scan_and_upsert_match_python(spark, small_dir):
+    import pandas as pd
+
+    src = pd.read_parquet(f"{small_dir}/contact_profiles.parquet")[["profile_id", "props"]]
+    scan = {r["profile_id"]: r for r in ct.profile_props_json_scan(spark, small_dir).collect()}
+    upsert = {r["profile_id"]: r for r in ct.profile_props_upsert(spark, small_dir).collect()}
+    for pid, text in src.itertuples(index=False, name=None):
+        text = None if text is None or text != text else text
+        fields, corrupt, as_text = python_props(text)
+        r = scan[pid]
+        assert (r["tier"], r["visits"], r["opt_in"], r["eye"]) == fields
+        assert r["corrupt_record"] == corrupt
+        u = upsert[pid]
+        assert u["tier_before"] == as_text.get("tier")
+        expected = dict(as_text)
+        if expected.get("tier") is None:
+            expected.update({"source": "crm", "tier": "member"})
+        assert u["props_after"] == expected

@@ -76,3 +76,9 @@ def test_bucketed_table_metadata(spark, small_dir):
 def test_surrogate_keys_unique(spark, small_dir):
     df = cu.cust_surrogate_keys(spark, small_dir)
     assert df.select("skey").distinct().count() == df.count()
+
+
+def test_surrogate_keys_keep_every_row(spark, small_dir):
+    df = cu.cust_surrogate_keys(spark, small_dir)
+    assert_same_bag(df.drop("skey"), small_dir, "SELECT * FROM cust_updates")
+    assert df.where("skey IS NULL").count() == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import fnmatch
 import os
+import re
 
 import pandas as pd
 import pytest
@@ -97,3 +98,28 @@ def test_partition_read_prunes(spark, small_dir, tmp_path):
     expected = duckdb_rows(small_dir, qt.QUOTE_CURATE_PUBLISH_SQL + " AND stock = 'abk'")
     assert df.count() == len(expected)
     assert os.path.isdir(os.path.join(out, "stock=abk"))
+
+
+def python_inferred_types(lines: pd.DataFrame) -> list[tuple]:
+    q = lines[lines.path.map(lambda p: os.path.basename(p).startswith("q"))]
+    names = q[q.line_no == 1].line.min().split("~")
+    out = []
+    for i, name in enumerate(names):
+        vals = [f[i].strip() for f in (x.split("~") for x in q[(q.line_no > 1) & (q.line != "")].line) if i < len(f)]
+        vals = [v for v in vals if v != ""]
+
+        def is_int(v):
+            return re.fullmatch(r"-?[0-9]+", v) is not None and -(2**31) <= int(v) < 2**31
+
+        def is_num(v):
+            return re.fullmatch(r"[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?", v) is not None
+
+        kind = "string" if not vals else "int" if all(map(is_int, vals)) else "double" if all(map(is_num, vals)) else "string"
+        out.append((i, name, kind))
+    return out
+
+
+def test_infer_types_match_python(spark, small_dir):
+    lines = pd.read_parquet(os.path.join(small_dir, "quote_lines.parquet"))
+    got = [tuple(r) for r in qt.quote_infer_types(spark, small_dir).orderBy("position").collect()]
+    assert got == python_inferred_types(lines)
