@@ -68,3 +68,23 @@ def test_incomplete_matches_duckdb(spark, small_dir):
     from tests.compare import assert_same_bag
 
     assert_same_bag(bk.book_catalog_incomplete(spark, small_dir), small_dir, bk.BOOK_CATALOG_INCOMPLETE_SQL)
+
+
+def test_read_catalog_files_directly(spark, tmp_path):
+    from lakeforge.sources.landing import read_whole_files
+
+    # Catalogue text made up for the test.
+    folder = tmp_path / "catalog" / "day1"
+    folder.mkdir(parents=True)
+    (folder / "books_1.xml").write_text(
+        '<catalog><book id="b1"><author>A, B</author><price>1.50</price></book>'
+        '<book id="b2"><author>C</author></book></catalog>',
+        encoding="utf-8",
+    )
+    rows = bk.read_catalog_files(spark, str(tmp_path / "catalog" / "day1")).orderBy("_id").collect()
+    assert [r["_id"] for r in rows] == ["b1", "b2"] and rows[0]["price"] == 1.5
+    whole = read_whole_files(spark, str(tmp_path), ["catalog"]).collect()
+    assert [r["path"] for r in whole] == ["catalog/day1/books_1.xml"]
+    files = whole[0]
+    parsed = bk.parse_books(bk.book_elements(spark.createDataFrame([(files["path"], files["value"])], "path string, xml string")))
+    assert parsed.count() == 2
