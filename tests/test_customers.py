@@ -16,11 +16,11 @@ from tests.compare import assert_same_bag, spark_rows
 CASES = [
     (cu.cust_lookup_enrich_export, cu.LOOKUP_ENRICH_SQL),
     (cu.cust_city_age_summary, cu.CITY_AGE_SUMMARY_SQL),
-    (cu.cust_daily_partition_load, cu.CUST_DAILY_PARTITION_LOAD_SQL),
+    (cu.cust_daily_partition_load, cu.CUST_UPDATES_AS_STORED_SQL),
     (cu.cust_master_upsert, cu.CUST_MASTER_UPSERT_SQL),
     (cu.txn_customer_state_spend, cu.TXN_CUSTOMER_STATE_SPEND_SQL),
-    (cu.cust_export_json_options, cu.CUST_DAILY_PARTITION_LOAD_SQL),
-    (cu.cust_bucketed_table, cu.CUST_DAILY_PARTITION_LOAD_SQL),
+    (cu.cust_export_json_options, cu.CUST_UPDATES_AS_STORED_SQL),
+    (cu.cust_bucketed_table, cu.CUST_UPDATES_AS_STORED_SQL),
     (cu.city_lookup_global_view, "SELECT * FROM city_lookup"),
 ]
 
