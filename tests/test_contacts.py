@@ -153,3 +153,15 @@ def test_props_scan_and_upsert_match_python(spark, small_dir):
         if expected.get("tier") is None:
             expected.update({"source": "crm", "tier": "member"})
         assert u["props_after"] == expected
+
+
+def test_published_files_hold_no_clear_values(spark, small_dir, tmp_path):
+    out = str(tmp_path / "masked")
+    ct.pii_mask_publish(spark, small_dir, out)
+    src = spark.read.parquet(f"{small_dir}/contact_profiles.parquet")
+    published = spark.read.parquet(out)
+    for c in ("phone", "email"):
+        clear = src.where(F.length(c) >= 3).select(F.col(c).alias("v"))
+        assert clear.join(published.select(F.col(c).alias("v")), "v").count() == 0
+    ssn = src.where(F.col("ssn").rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}")).select(F.col("ssn").alias("v"))
+    assert ssn.join(published.select(F.col("ssn").alias("v")), "v").count() == 0

@@ -82,3 +82,48 @@ def test_surrogate_keys_keep_every_row(spark, small_dir):
     df = cu.cust_surrogate_keys(spark, small_dir)
     assert_same_bag(df.drop("skey"), small_dir, "SELECT * FROM cust_updates")
     assert df.where("skey IS NULL").count() == 0
+
+
+def test_summary_rerun_replaces(spark, small_dir, tmp_path):
+    summary = cu.city_age_summary(spark.read.parquet(f"{small_dir}/cust_updates.parquet"))
+    ext = str(tmp_path / "ext")
+    for _ in range(2):
+        tables = cu.publish_summary_tables(spark, summary, "rerun_summary", ext)
+    n = summary.count()
+    assert all(spark.table(t).count() == n for t in tables.values())
+
+
+def test_master_merge_leaves_untouched_buckets(spark, small_dir, tmp_path):
+    import os
+
+    from lakeforge.operators.merge import BUCKET_COL
+
+    updates = spark.read.parquet(f"{small_dir}/cust_updates.parquet")
+    master = str(tmp_path / "master")
+    cu.apply_changes(spark, master, updates, buckets=16)
+    before = {d: sorted(os.listdir(os.path.join(master, d))) for d in os.listdir(master) if d.startswith(BUCKET_COL)}
+    one = updates.orderBy("custid", "upddt").limit(1)
+    cu.apply_changes(spark, master, one)
+    after = {d: sorted(os.listdir(os.path.join(master, d))) for d in os.listdir(master) if d.startswith(BUCKET_COL)}
+    changed = [d for d in before if before[d] != after[d]]
+    assert len(changed) == 1
+
+
+def test_day_extract_filtered_at_source(spark, small_dir):
+    import datetime
+
+    src = spark.read.parquet(f"{small_dir}/cust_updates.parquet").where(
+        F.col("upddt").isin([datetime.date(2026, 1, 2)])
+    )
+    plan = src._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(upddt" in plan or "PushedFilters: [IsNotNull(upddt), EqualTo(upddt" in plan
+
+
+def test_bucketed_rows_of_one_customer_share_a_bucket(spark, small_dir):
+    import re
+
+    cu.cust_bucketed_table(spark, small_dir, 8, "cust_b_files")
+    files = spark.table("cust_b_files").select("custid", F.col("_metadata.file_name").alias("f"))
+    buckets = files.select("custid", F.regexp_extract("f", r"_(\d{5})", 1).alias("b"))
+    assert buckets.groupBy("custid").agg(F.countDistinct("b").alias("n")).where("n > 1").count() == 0
+    assert re.fullmatch(r"\d{5}", buckets.first()["b"])
