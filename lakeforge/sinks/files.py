@@ -7,7 +7,9 @@ separators that can occur inside a JSON record.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Timestamp text with microseconds and offset, so text exports round-trip exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -72,3 +74,15 @@ def write_single_file_csv(df: DataFrame, path: str, mode: str = "errorifexists")
     only the final, small result is gathered into the one writing task.
     """
     write_csv(df.repartition(1), path, mode)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet folder with a declared schema; an output never written reads as no rows.
+
+    Only the declared columns are returned (partition columns of the folder are dropped).
+    """
+    try:
+        df = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return df.select(*StructType.fromDDL(schema).fieldNames())

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.parsing import money, us_date
-from lakeforge.operators.merge import merge_latest, read_merged
+from lakeforge.operators.merge import merge_latest
 from lakeforge.plans.stock_feeds import STOCK_COLUMNS
 from lakeforge.sources import customer_feed as feed
 from lakeforge.sources.landing import relative_path
+from lakeforge.sinks.files import read_parquet_or_empty
 from lakeforge.sources.tables import TXN_COLUMNS, TXN_SCHEMA
 
 BATCH_COL = "_batch"
@@ -63,7 +64,8 @@ def running_state_totals(spark: SparkSession, source: str, target: str, checkpoi
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     _run(q)
-    return read_merged(spark, target).drop(BATCH_COL)
+    schema = "state string, txn_day date, txn_count bigint, total_amount decimal(38,2)"
+    return read_parquet_or_empty(spark, target, schema)
 
 
 def dedup_stream(
@@ -84,7 +86,7 @@ def dedup_stream(
         .option("path", target).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     _run(q)
-    return spark.read.parquet(target).select(*TXN_COLUMNS)
+    return read_parquet_or_empty(spark, target, TXN_SCHEMA)
 
 
 def upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str, buckets: int | None = None) -> DataFrame:
@@ -96,7 +98,7 @@ def upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str
 
     q = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
-    return read_merged(spark, target).select(*TXN_COLUMNS)
+    return read_parquet_or_empty(spark, target, TXN_SCHEMA)
 
 
 def header_matched_rows(files: DataFrame, root: str) -> DataFrame:
@@ -129,7 +131,8 @@ def ingest_feed_files(spark: SparkSession, landing: str, target: str, checkpoint
         .option("path", target).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     _run(q)
-    return spark.read.parquet(target)
+    schema = ", ".join(f"{c} string" for c in (*STOCK_COLUMNS, "source_file"))
+    return read_parquet_or_empty(spark, target, schema)
 
 
 def quarantine_feed_files(
@@ -162,4 +165,4 @@ def quarantine_feed_files(
 
     q = lines.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
-    return spark.read.schema(feed.FEED_SCHEMA + f", {BATCH_COL} bigint").parquet(accepted_dir).select(*feed.FEED_COLUMNS)
+    return read_parquet_or_empty(spark, accepted_dir, feed.FEED_SCHEMA)

@@ -44,3 +44,12 @@ def test_restart_counts_each_row_once(spark, tiny_dir, tmp_path):
     assert_same_bag(jobs.running_state_totals(spark, land, tgt, ck), tiny_dir, st.TXN_STREAM_STATE_TOTALS_SQL)
     assert_same_bag(jobs.upsert_stream(spark, land, str(tmp_path / "up"), str(tmp_path / "ck2")), tiny_dir, LATEST_TXNS_SQL)
     assert_same_bag(jobs.dedup_stream(spark, land, str(tmp_path / "dd"), str(tmp_path / "ck3")), tiny_dir, TXN_EXACT_DEDUP_SQL)
+
+
+def test_empty_landing_gives_empty_results(spark, tmp_path):
+    land = tmp_path / "land"
+    land.mkdir()
+    out = str(tmp_path / "o")
+    assert jobs.running_state_totals(spark, str(land), f"{out}/t", f"{out}/c1").count() == 0
+    assert jobs.upsert_stream(spark, str(land), f"{out}/u", f"{out}/c2").count() == 0
+    assert jobs.dedup_stream(spark, str(land), f"{out}/d", f"{out}/c3").count() == 0
