@@ -201,12 +201,6 @@ def stock_daily_evolve(spark: SparkSession, data_dir: str, out_dir: str | None =
     return evolve_types(read_store(spark, f"{out}/parquet"))
 
 
-def parse_feed_file_text(files: DataFrame) -> DataFrame:
-    """Rows of whole feed files (path, value): line 1 is the header, the rest is data."""
-    lines = files.select("path", F.posexplode(F.split(F.regexp_replace("value", r"(\r\n|\r|\n)$", ""), r"\r\n|\r|\n", -1)).alias("pos", "line"))
-    return lines.select("path", (F.col("pos") + 1).alias("line_no"), "line")
-
-
 _ROWS_SQL = """
     WITH h AS (SELECT path, line AS header, string_split(line, '~') AS n FROM stock_feed_lines WHERE line_no = 1),
     d AS (SELECT path, string_split(line, '~') AS v FROM stock_feed_lines WHERE line_no > 1),
