@@ -14,8 +14,10 @@ from lakeforge.functions.udfs import normalise_json_object
 from lakeforge.session import fresh_dir
 from lakeforge.sources.tables import read_table
 
-# Typed properties carried in the JSON ``props`` text.
-PROPS_SCHEMA = "tier string, visits bigint, opt_in boolean, eye string"
+# Typed properties carried in the JSON ``props`` text: name and the JSON type each must have.
+PROPS_TYPES = {"tier": "string", "visits": "bigint", "opt_in": "boolean", "eye": "string"}
+# JSON value kinds, as reported for a variant value, that match each property type.
+_VARIANT_KIND = {"string": "STRING", "bigint": "BIGINT", "boolean": "BOOLEAN"}
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,23 +100,32 @@ def contact_pii_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def profile_props_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed properties parsed from the JSON text, with unparsable text captured.
+def typed_properties(profiles: DataFrame) -> DataFrame:
+    """Typed properties parsed from the JSON ``props`` text, with unparsable text captured.
 
     Text is corrupt when it is not one JSON object; its typed fields are NULL.
-    For a repeated key the last occurrence wins.
+    For a repeated key the last occurrence wins. Each property is read as a
+    variant first, so a value of another JSON type (a number where text is
+    expected, say) becomes NULL instead of being converted.
     """
-    p = _profiles(spark, data_dir)
     props = F.col("props")
     is_object = F.json_object_keys(props).isNotNull()
-    parsed = F.from_json(props, PROPS_SCHEMA)
-    return p.select(
-        "profile_id",
-        *[F.when(is_object, parsed[c]).alias(c) for c in ("tier", "visits", "opt_in", "eye")],
-        F.when(props.isNotNull() & ~is_object, props).alias("corrupt_record"),
+    parsed = F.from_json(props, ", ".join(f"{k} variant" for k in PROPS_TYPES))
+    fields = []
+    for key, kind in PROPS_TYPES.items():
+        value = parsed[key]
+        typed = F.when(F.schema_of_variant(value) == _VARIANT_KIND[kind], F.try_variant_get(value, "$", kind))
+        fields.append(F.when(is_object, typed).alias(key))
+    return profiles.select(
+        "profile_id", *fields, F.when(props.isNotNull() & ~is_object, props).alias("corrupt_record")
     )
 
 
+def profile_props_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed tier, visits, opt-in and eye colour of every profile, with unparsable text captured."""
+    return typed_properties(_profiles(spark, data_dir))
+
+
 def profile_languages_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per spoken language; profiles without languages keep one NULL row."""
     p = _profiles(spark, data_dir)

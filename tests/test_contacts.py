@@ -165,3 +165,15 @@ def test_published_files_hold_no_clear_values(spark, small_dir, tmp_path):
         assert clear.join(published.select(F.col(c).alias("v")), "v").count() == 0
     ssn = src.where(F.col("ssn").rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}")).select(F.col("ssn").alias("v"))
     assert ssn.join(published.select(F.col("ssn").alias("v")), "v").count() == 0
+
+
+def test_props_of_another_type_are_null(spark):
+    # Property texts made up for the test.
+    df = spark.createDataFrame(
+        [(1, '{"tier": 5, "visits": "7", "opt_in": "yes", "eye": {"c": 1}}'), (2, '{"tier": "a", "tier": "b", "visits": 3}')],
+        "profile_id long, props string",
+    )
+    rows = {r["profile_id"]: r for r in ct.typed_properties(df).collect()}
+    assert (rows[1]["tier"], rows[1]["visits"], rows[1]["opt_in"], rows[1]["eye"]) == (None, None, None, None)
+    assert rows[1]["corrupt_record"] is None
+    assert (rows[2]["tier"], rows[2]["visits"]) == ("b", 3)
