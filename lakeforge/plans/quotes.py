@@ -130,8 +130,8 @@ def quote_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(quote_lines(spark, data_dir))
 
 
-def curated_rows(lines: DataFrame) -> DataFrame:
-    """Typed, normalised quote rows with the run date."""
+def curated_rows(lines: DataFrame, as_of=None) -> DataFrame:
+    """Typed, normalised quote rows with the run date (``as_of``, default today) for reproducible reruns."""
     raw = split_tilde(lines, ["exchange", "stock", "rate"])
     rate = number_or_null(F.col("rate"), "decimal(10,2)")
     return raw.select(
@@ -139,7 +139,7 @@ def curated_rows(lines: DataFrame) -> DataFrame:
         F.lower("stock").alias("stock"),
         rate.alias("closerate"),
         rate.cast("int").alias("numeric_closerate"),
-        F.current_date().alias("curdt"),
+        (F.lit(as_of).cast("date") if as_of is not None else F.current_date()).alias("curdt"),
     )
 
 

@@ -112,3 +112,12 @@ def test_any_row_per_id_keeps_whole_rows(spark, small_dir):
     accepted = cf.cust_feed_dropmalformed_scan(spark, small_dir)
     assert got.count() == accepted.select("id").distinct().count()
     assert got.subtract(accepted).count() == 0  # every survivor is one whole accepted row
+
+
+def test_enrichment_with_fixed_load_time(spark):
+    import datetime
+
+    tidy = cf.tidy_customers(feed.accepted(feed.parse_feed_lines(literal_lines(spark))))
+    row = cf.enrich_customers(tidy, datetime.datetime(2026, 3, 5, 0, 0, 0)).where("id = 1").first()
+    assert (row["load_dt"], row["load_year"], row["load_yymm"]) == (datetime.date(2026, 3, 5), 2026, "26/03")
+    assert row["load_ts_text"] == "2026/03/05 00:00:00" and row["nameprof"] == "Reed is a Writer"
