@@ -173,7 +173,7 @@ def quote_stock_partition_read(
     """
     out = out_dir or fresh_dir(spark, "quotes-by-stock")
     curated = curated_rows(quote_lines(spark, data_dir))
-    curated.write.mode("errorifexists").partitionBy("stock").parquet(out)
+    curated.hint("rebalance", "stock").write.mode("errorifexists").partitionBy("stock").parquet(out)
     schema = "exchange string, closerate decimal(10,2), numeric_closerate int, curdt date, stock string"
     table = spark.read.schema(schema).parquet(out)
     s = (stock if stock is not None else most_quoted_stock(table)) or ""
