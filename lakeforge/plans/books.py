@@ -8,7 +8,7 @@ loses only its cut-off element, and files are processed in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.operators.layout import spread
@@ -36,10 +36,10 @@ def clean_text(c: Column) -> Column:
     return F.nullif(F.trim(c), F.lit(""))
 
 
-def parse_books(elements: DataFrame) -> DataFrame:
-    """Parse elements into typed, cleaned book rows."""
-    parsed = elements.select(F.explode("books").alias("b")).select(
-        F.from_xml("b", BOOK_SCHEMA, {"ignoreSurroundingSpaces": "true"}).alias("x")
+def parse_books(elements: DataFrame, with_path: bool = False) -> DataFrame:
+    """Parse elements into typed, cleaned book rows (optionally with the file path)."""
+    parsed = elements.select("path", F.explode("books").alias("b")).select(
+        "path", F.from_xml("b", BOOK_SCHEMA, {"ignoreSurroundingSpaces": "true"}).alias("x")
     )
     x = {c: clean_text(F.col(f"x.{c}")) for c in ["_id", "author", "title", "genre", "price", "publish_date", "description"]}
     author = x["author"]
@@ -56,6 +56,7 @@ def parse_books(elements: DataFrame) -> DataFrame:
         F.regexp_replace(x["description"], r"\s+", " ").alias("description"),
         F.get(pieces, 0).alias("FirstName"),
         F.get(pieces, 1).alias("LastName"),
+        *(["path"] if with_path else []),
     )
 
 
@@ -76,6 +77,23 @@ def book_catalog_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     return incomplete_elements(book_elements(spread(read_table(spark, data_dir, "book_xml"))))
 
 
+def book_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books listed with different prices in different catalogue files: one row per (id, price).
+
+    Prices are counted per book first, so a book copied into many files costs
+    one aggregate row per distinct price; the per-book window then spans only
+    those few rows.
+    """
+    books = parse_books(book_elements(spread(read_table(spark, data_dir, "book_xml"))), with_path=True)
+    per_price = (
+        books.where(F.col("id").isNotNull() & F.col("price").isNotNull())
+        .groupBy("id", "price")
+        .agg(F.count_distinct("path").alias("files"))
+    )
+    prices = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    return per_price.withColumn("_prices", prices).where("_prices > 1").drop("_prices")
+
+
 def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     """Read XML catalogue files directly, one row per ``book`` element."""
     return spark.read.option("rowTag", "book").option("rootTag", "catalog").xml(path)

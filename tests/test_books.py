@@ -88,3 +88,15 @@ def test_read_catalog_files_directly(spark, tmp_path):
     files = whole[0]
     parsed = bk.parse_books(bk.book_elements(spark.createDataFrame([(files["path"], files["value"])], "path string, xml string")))
     assert parsed.count() == 2
+
+
+def test_price_changes_match_python(spark, small_dir):
+    texts = pd.read_parquet(os.path.join(small_dir, "book_xml.parquet"))
+    seen = {}
+    for path, text in texts.itertuples(index=False, name=None):
+        for r in python_books([text]):
+            if r[0] is not None and r[4] is not None:
+                seen.setdefault(r[0], {}).setdefault(r[4], set()).add(path)
+    expected = sorted((i, p, len(f)) for i, ps in seen.items() if len(ps) > 1 for p, f in ps.items())
+    got = sorted(tuple(r) for r in bk.book_price_changes(spark, small_dir).collect())
+    assert got == expected
