@@ -245,6 +245,27 @@ TXN_SQL_ON_FILES_SQL = """
 """
 
 
+def txn_correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per business day of the current version: transactions corrected after landing and the net change.
+
+    A transaction is corrected when a later-loaded version carries another
+    amount than the first-loaded one. Versions are reduced per transaction
+    with a grouped aggregate (first and last amount by load time), combined
+    map-side; the net change is the exact sum of last minus first amounts.
+    """
+    t = read_table(spark, data_dir, "txns")
+    per_txn = t.groupBy("txnno").agg(
+        F.min_by("amount", "load_ts").alias("first_amount"),
+        F.max_by("amount", "load_ts").alias("last_amount"),
+        F.max_by("txndate", "load_ts").alias("txndate"),
+    )
+    corrected = per_txn.where(~F.col("first_amount").eqNullSafe(F.col("last_amount")))
+    return corrected.groupBy(us_date(F.col("txndate")).alias("txn_day")).agg(
+        F.count(F.lit(1)).alias("corrected_txns"),
+        F.sum(money(F.col("last_amount")) - money(F.col("first_amount"))).cast("decimal(38,2)").alias("net_change"),
+    )
+
+
 def state_amounts_from_export(spark: SparkSession, path: str, threshold: float = 100.0) -> DataFrame:
     """From a wide headerless CSV export of transactions, fields 0, 3 and 7 typed by position.
 
@@ -262,3 +283,11 @@ def state_amounts_from_export(spark: SparkSession, path: str, threshold: float =
 
 
 TXN_STATE_AMOUNTS_SQL = "SELECT txnno, amount::FLOAT AS amount, nullif(state, '') AS state FROM txns WHERE amount::FLOAT > 100"
+TXN_CORRECTION_REPORT_SQL = """
+    WITH v AS (SELECT txnno, arg_min(amount, load_ts) AS first_amount, arg_max(amount, load_ts) AS last_amount,
+                      arg_max(txndate, load_ts) AS txndate
+               FROM txns GROUP BY txnno)
+    SELECT try_strptime(txndate, '%m-%d-%Y')::DATE AS txn_day, count(*)::BIGINT AS corrected_txns,
+           sum(last_amount::DECIMAL(18,2) - first_amount::DECIMAL(18,2))::DECIMAL(38,2) AS net_change
+    FROM v WHERE first_amount IS DISTINCT FROM last_amount GROUP BY 1
+"""

@@ -22,6 +22,7 @@ CASES = [
     (tx.txn_late_rows, tx.TXN_LATE_ROWS_SQL),
     (tx.txn_spendby_standardise, tx.TXN_SPENDBY_STANDARDISE_SQL),
     (tx.txn_sql_on_files, tx.TXN_SQL_ON_FILES_SQL),
+    (tx.txn_correction_report, tx.TXN_CORRECTION_REPORT_SQL),
     (orders.nation_segment_last_order, orders.NATION_SEGMENT_LAST_ORDER_SQL),
     (orders.order_qty_zeros_last, orders.ORDER_QTY_ZEROS_LAST_SQL),
 ]
