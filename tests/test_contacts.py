@@ -28,6 +28,9 @@ def test_matches_duckdb(spark, small_dir, fn, sql):
     assert_same_bag(fn(spark, small_dir), small_dir, sql)
 
 
+# The e-mail addresses, phones and names below are made up for the tests.
+
+
 def one(spark, expr, value):
     return spark.createDataFrame([(value,)], "v string").select(expr(F.col("v")).alias("r")).first()["r"]
 
