@@ -284,8 +284,8 @@ def state_amounts_from_export(spark: SparkSession, path: str, threshold: float =
 
 TXN_STATE_AMOUNTS_SQL = "SELECT txnno, amount::FLOAT AS amount, nullif(state, '') AS state FROM txns WHERE amount::FLOAT > 100"
 TXN_CORRECTION_REPORT_SQL = """
-    WITH v AS (SELECT txnno, arg_min(amount, load_ts) AS first_amount, arg_max(amount, load_ts) AS last_amount,
-                      arg_max(txndate, load_ts) AS txndate
+    WITH v AS (SELECT txnno, arg_min_null(amount, load_ts) AS first_amount, arg_max_null(amount, load_ts) AS last_amount,
+                      arg_max_null(txndate, load_ts) AS txndate
                FROM txns GROUP BY txnno)
     SELECT try_strptime(txndate, '%m-%d-%Y')::DATE AS txn_day, count(*)::BIGINT AS corrected_txns,
            sum(last_amount::DECIMAL(18,2) - first_amount::DECIMAL(18,2))::DECIMAL(38,2) AS net_change

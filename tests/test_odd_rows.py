@@ -23,6 +23,7 @@ CASES = [
     (transactions.txn_late_rows, transactions.TXN_LATE_ROWS_SQL),
     (transactions.txn_spendby_standardise, transactions.TXN_SPENDBY_STANDARDISE_SQL),
     (transactions.txn_sql_on_files, transactions.TXN_SQL_ON_FILES_SQL),
+    (transactions.txn_correction_report, transactions.TXN_CORRECTION_REPORT_SQL),
     (customers.txn_customer_state_spend, customers.TXN_CUSTOMER_STATE_SPEND_SQL),
     (customers.cust_lookup_enrich_export, customers.LOOKUP_ENRICH_SQL),
     (customers.cust_master_upsert, customers.CUST_MASTER_UPSERT_SQL),
