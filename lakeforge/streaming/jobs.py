@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions.parsing import money, us_date
 from lakeforge.operators.merge import merge_latest
 from lakeforge.plans.stock_feeds import STOCK_COLUMNS
+from lakeforge.session import session_conf
 from lakeforge.sources import customer_feed as feed
 from lakeforge.sources.landing import relative_path
 from lakeforge.sinks.files import read_parquet_or_empty
@@ -43,13 +44,17 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def running_state_totals(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
+def running_state_totals(
+    spark: SparkSession, source: str, target: str, checkpoint: str, state_partitions: int = 32
+) -> DataFrame:
     """Running count and amount per (state, business day); the merged totals table.
 
     The aggregation emits the groups a micro-batch changed (update mode); each
     batch upserts them into the totals table, replacing earlier values. No
     watermark is used, so no row is ever discarded for lateness; the state is
-    one entry per (state, day), which stays small.
+    one entry per (state, day), which stays small however many rows land, so a
+    fixed number of state partitions (taken when the query first starts and
+    kept in its checkpoint) suffices; rows are combined before they reach it.
     """
     rows = transaction_stream(spark, source)
     totals = rows.groupBy(
@@ -59,10 +64,11 @@ def running_state_totals(spark: SparkSession, source: str, target: str, checkpoi
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_latest(batch.sparkSession, target, batch.withColumn(BATCH_COL, F.lit(batch_id)), ["state", "txn_day"], BATCH_COL, 8)
 
-    q = (
-        totals.writeStream.outputMode("update").foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    with session_conf(spark, spark__sql__shuffle__partitions=str(state_partitions)):
+        q = (
+            totals.writeStream.outputMode("update").foreachBatch(upsert)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        )
     _run(q)
     schema = "state string, txn_day date, txn_count bigint, total_amount decimal(38,2)"
     return read_parquet_or_empty(spark, target, schema)
