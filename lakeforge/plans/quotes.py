@@ -125,6 +125,19 @@ def quote_rejected_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.groupBy("source_file", F.col("closing_rate").alias("rate")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def quote_cross_listed_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stocks (case ignored) quoted on more than one exchange, with the number of exchanges and rows."""
+    rows = declared_rows(quote_lines(spark, data_dir)).where(
+        F.col("stock_name").isNotNull() & F.col("exchange_name").isNotNull()
+    )
+    per_pair = rows.groupBy(F.lower("stock_name").alias("stock"), "exchange_name").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_pair.groupBy("stock")
+        .agg(F.count(F.lit(1)).alias("exchanges"), F.sum("n").alias("rows"))
+        .where(F.col("exchanges") > 1)
+    )
+
+
 def quote_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inferred name and type of each column of the quote files that carry a header."""
     return infer_column_types(quote_lines(spark, data_dir))
@@ -261,3 +274,8 @@ QUOTE_STOCK_PARTITION_READ_SQL = """
     SELECT DISTINCT exchange, stock, closerate, trunc(closerate)::INT AS numeric_closerate FROM c
     WHERE stock = (SELECT stock FROM s) AND exchange IS NOT NULL AND closerate IS NOT NULL
 """
+QUOTE_CROSS_LISTED_STOCKS_SQL = f"""
+    SELECT lower(stock_name) AS stock, count(DISTINCT exchange_name)::BIGINT AS exchanges, count(*)::BIGINT AS rows
+    FROM ({_DECLARED_SQL}) WHERE stock_name IS NOT NULL AND exchange_name IS NOT NULL
+    GROUP BY 1 HAVING count(DISTINCT exchange_name) > 1
+"""

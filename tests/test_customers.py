@@ -22,6 +22,7 @@ CASES = [
     (cu.cust_export_json_options, cu.CUST_UPDATES_AS_STORED_SQL),
     (cu.cust_bucketed_table, cu.CUST_UPDATES_AS_STORED_SQL),
     (cu.city_lookup_global_view, "SELECT * FROM city_lookup"),
+    (cu.cust_age_out_of_range, cu.CUST_AGE_OUT_OF_RANGE_SQL),
 ]
 
 
