@@ -19,8 +19,13 @@ VOWELS = ["a", "e", "i", "o", "u"]
 
 
 def tokens_of_lines(text) -> F.Column:
-    """Space-separated tokens over all lines of a text; empty tokens are kept."""
-    return F.flatten(F.transform(F.split(text, r"\r\n|\r|\n", -1), lambda line: F.split(line, " ", -1)))
+    """Space-separated tokens over all lines of a text; empty tokens are kept.
+
+    Splitting every line at single spaces gives the same tokens as one split of
+    the whole text at a space or a line end (a CR LF pair counting as one), which
+    avoids building a nested array per document.
+    """
+    return F.split(text, r" |\r\n|\r|\n", -1)
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
