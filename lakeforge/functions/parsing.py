@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 _QUOTED_FIELD = r'{sep}("(?:[^"]|"")*"|[^{sep}]*)'
 
 # Whole-number text: optional leading minus, ASCII digits only.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # Decimal-number text: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
 US_DATE_FORMAT = "MM-dd-yyyy"
 
@@ -82,7 +82,7 @@ def money_sum(c: Column) -> Column:
 
 def split_lines(text: Column) -> Column:
     """Lines of a text, ending at \\n, \\r\\n or \\r; a final line end adds no empty line."""
-    body = F.regexp_replace(text, r"(\r\n|\r|\n)$", "")
+    body = F.regexp_replace(text, r"(\r\n|\r|\n)\z", "")
     return F.when(text == "", F.array().cast("array<string>")).otherwise(
         F.split(body, r"\r\n|\r|\n", -1)
     )

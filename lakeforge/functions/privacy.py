@@ -100,4 +100,4 @@ def extract_phones(c: Column) -> Column:
 
 def is_plausible_email(c: Column) -> Column:
     """Exactly one '@' with text before it and a '.' after it; NULL gives false."""
-    return F.coalesce(c.rlike(r"^[^@]+@[^@]*\.[^@]*$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^[^@]+@[^@]*\.[^@]*\z"), F.lit(False))

@@ -50,7 +50,7 @@ def parse_books(elements: DataFrame, with_path: bool = False) -> DataFrame:
         x["title"].alias("title"),
         x["genre"].alias("genre"),
         x["price"].try_cast("double").alias("price"),
-        F.when(x["publish_date"].rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(x["publish_date"], "yyyy-MM-dd")).alias(
+        F.when(x["publish_date"].rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(x["publish_date"], "yyyy-MM-dd")).alias(
             "publish_date"
         ),
         F.regexp_replace(x["description"], r"\s+", " ").alias("description"),

@@ -109,7 +109,7 @@ def upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str
 
 def header_matched_rows(files: DataFrame, root: str) -> DataFrame:
     """Rows of whole feed files (``value``), each matched to its own header line."""
-    lines = F.split(F.regexp_replace("value", r"(\r\n|\r|\n)$", ""), r"\r\n|\r|\n", -1)
+    lines = F.split(F.regexp_replace("value", r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n", -1)
     per_file = files.select(
         relative_path(F.col("_metadata.file_path"), root).alias("source_file"),
         F.split(F.get(lines, 0), "~", -1).alias("_n"),

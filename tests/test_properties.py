@@ -110,3 +110,31 @@ def test_text_rules_match_python(spark, values):
         assert len(r["m"]) == len(v) and len(r["n"]) == len(v)
         assert r["m"] == (v[0] + "*" * (len(v) - 2) + v[-1] if len(v) >= 3 else "*" * len(v))
         assert r["n"] == (v[:2] + "*" * (len(v) - 4) + v[-2:] if len(v) >= 5 else "*" * len(v))
+
+
+def python_lines(text: str) -> list[str]:
+    """Plain-Python line split: \\n, \\r\\n or \\r end a line; a final line end adds no line."""
+    if text == "":
+        return []
+    return re.split(r"\r\n|\r|\n", re.sub(r"(\r\n|\r|\n)\Z", "", text))
+
+
+@FAST
+@given(st.lists(st.text(alphabet="ab \r\n", max_size=12), min_size=1, max_size=40))
+def test_line_split_matches_python(spark, texts):
+    from lakeforge.functions.parsing import split_lines
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r["l"] for r in df.select(split_lines(F.col("t")).alias("l")).collect()]
+    assert got == [python_lines(t) for t in texts]
+
+
+@FAST
+@given(st.lists(st.text(alphabet="ab \r\n", max_size=12), min_size=1, max_size=40))
+def test_tokens_match_line_by_line_split(spark, texts):
+    from lakeforge.plans.documents import tokens_of_lines
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r["w"] for r in df.select(tokens_of_lines(F.col("t")).alias("w")).collect()]
+    expected = [[w for line in re.split(r"\r\n|\r|\n", t) for w in line.split(" ")] for t in texts]
+    assert got == expected
