@@ -138,3 +138,58 @@ def test_tokens_match_line_by_line_split(spark, texts):
     got = [r["w"] for r in df.select(tokens_of_lines(F.col("t")).alias("w")).collect()]
     expected = [[w for line in re.split(r"\r\n|\r|\n", t) for w in line.split(" ")] for t in texts]
     assert got == expected
+
+
+def python_email_domain(v: str) -> str:
+    at = v.find("@")
+    rel = v.find(".", at + 1) if at >= 0 else -1
+    if at >= 3 and rel >= 0 and rel - at - 1 >= 3:
+        return v[0] + "*" * (at - 2) + "*" * (rel - at - 4) + v[rel - 3:]
+    return "*" * len(v)
+
+
+@FAST
+@given(st.lists(st.text(alphabet="ab.@1-", max_size=16), min_size=1, max_size=40))
+def test_domain_mask_and_ids_match_python(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    res = df.select(
+        pv.mask_email_domain(F.col("v")).alias("d"),
+        pv.looks_like_ssn(F.col("v")).alias("s"),
+        pv.contains_ssn(F.col("v")).alias("c"),
+        pv.is_plausible_email(F.col("v")).alias("e"),
+    ).collect()
+    for v, r in zip(values, res):
+        assert r["d"] == python_email_domain(v)
+        assert r["s"] == (re.match(r"[0-9]{3}-[0-9]{2}-[0-9]{4}", v) is not None)
+        assert r["c"] == (re.search(r"[0-9]{3}-[0-9]{2}-[0-9]{4}", v) is not None)
+        assert r["e"] == (re.fullmatch(r"[^@]+@[^@]*\.[^@]*", v, re.S) is not None)
+
+
+def python_int(v):
+    if v is None or re.fullmatch(r"-?[0-9]+", v) is None:
+        return None
+    n = int(v)
+    return n if -(2**31) <= n < 2**31 else None
+
+
+def python_number(v):
+    if v is None:
+        return None
+    t = v.strip(" ")
+    return float(t) if re.fullmatch(r"[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?", t) else None
+
+
+@FAST
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0129-+. eEx\n", max_size=12)), min_size=1, max_size=40))
+def test_number_parsing_matches_python(spark, values):
+    from lakeforge.functions.parsing import number_or_null, strict_integer
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    res = df.select(strict_integer(F.col("v")).alias("i"), number_or_null(F.col("v")).alias("d")).collect()
+    for v, r in zip(values, res):
+        assert r["i"] == python_int(v)
+        expected = python_number(v)
+        if expected is None or r["d"] is None:
+            assert r["d"] is None and expected is None
+        else:
+            assert r["d"] == expected or abs(r["d"] - expected) <= 1e-9 * max(1.0, abs(expected))
