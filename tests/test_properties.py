@@ -193,3 +193,61 @@ def test_number_parsing_matches_python(spark, values):
             assert r["d"] is None and expected is None
         else:
             assert r["d"] == expected or abs(r["d"] - expected) <= 1e-9 * max(1.0, abs(expected))
+
+
+header_names = st.lists(st.sampled_from(["stock", "value", "incr", "maxrate", "cat", "minrate", "dur_mth", "ipo"]), min_size=1, max_size=8, unique=True)
+feed_files = st.lists(
+    st.tuples(header_names, st.lists(st.lists(st.text(alphabet="ab1.", max_size=3), max_size=9), max_size=5)),
+    min_size=1,
+    max_size=6,
+)
+
+
+@FAST
+@given(feed_files)
+def test_values_follow_each_files_header(spark, files):
+    from lakeforge.plans.stock_feeds import STOCK_COLUMNS, rows_by_header
+
+    lines, expected = [], []
+    for i, (names, rows) in enumerate(files):
+        path = f"bse/d/h{i}.csv"
+        lines.append((path, 1, "~".join(names)))
+        for j, values in enumerate(rows):
+            lines.append((path, j + 2, "~".join(values)))
+            by_name = {n: (values[k] if k < len(values) and values[k] != "" else None) for k, n in enumerate(names)}
+            expected.append((path, *[by_name.get(c) for c in STOCK_COLUMNS]))
+    df = spark.createDataFrame(lines, "path string, line_no int, line string")
+    got = [(r["path"], *[r[c] for c in STOCK_COLUMNS]) for r in rows_by_header(df).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def python_feed_row(line: str):
+    fields = python_fields(line)
+
+    def f(i):
+        return fields[i] if i < len(fields) and fields[i] != "" else None
+
+    def as_int(v, lo, hi):
+        if v is None or re.fullmatch(r"-?[0-9]+", v) is None:
+            return None
+        n = int(v)
+        return n if lo <= n <= hi else None
+
+    rid, age = f(0), f(3)
+    id_ok = rid is None or as_int(rid, -(2**31), 2**31 - 1) is not None
+    age_ok = age is None or as_int(age, -(2**15), 2**15 - 1) is not None
+    typed = (as_int(rid, -(2**31), 2**31 - 1), f(1), f(2), as_int(age, -(2**15), 2**15 - 1), f(4))
+    return typed, not (len(fields) == 5 and id_ok and age_ok)
+
+
+feed_field = st.one_of(st.text(alphabet="0123456789-x", max_size=11), st.text(alphabet="ab ,", max_size=4).map(quoted))
+feed_lines = st.lists(feed_field, min_size=1, max_size=7).map(",".join)
+
+
+@FAST
+@given(st.lists(feed_lines, min_size=1, max_size=40))
+def test_feed_rows_match_python(spark, batch):
+    parsed = feed.parse_feed_lines(spark.createDataFrame([(x,) for x in batch], "line string"))
+    got = sorted(((tuple(r[c] for c in feed.FEED_COLUMNS), r["malformed"]) for r in parsed.collect()), key=str)
+    expected = sorted((python_feed_row(x) for x in batch if x != ""), key=str)
+    assert got == expected
