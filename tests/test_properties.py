@@ -251,3 +251,13 @@ def test_feed_rows_match_python(spark, batch):
     got = sorted(((tuple(r[c] for c in feed.FEED_COLUMNS), r["malformed"]) for r in parsed.collect()), key=str)
     expected = sorted((python_feed_row(x) for x in batch if x != ""), key=str)
     assert got == expected
+
+
+@FAST
+@given(st.lists(st.lists(st.integers(-4, 4), max_size=12), min_size=1, max_size=30))
+def test_zeros_last_matches_python(spark, arrays):
+    from lakeforge.plans.orders import zeros_last
+
+    df = spark.createDataFrame([(a,) for a in arrays], "a array<int>")
+    got = [r["z"] for r in df.select(zeros_last(F.col("a")).alias("z")).collect()]
+    assert got == [sorted(x for x in a if x != 0) + [0] * a.count(0) for a in arrays]
