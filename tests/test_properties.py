@@ -15,7 +15,7 @@ from lakeforge.functions.parsing import split_quoted
 from lakeforge.operators.relational import best_per_key, desc_number_key, nulls_last_key
 from lakeforge.sources import customer_feed as feed
 
-FAST = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+EXAMPLES = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
 
 def python_fields(line: str) -> list[str]:
@@ -35,7 +35,7 @@ lines = st.lists(
 ).map(",".join)
 
 
-@FAST
+@EXAMPLES
 @given(st.lists(lines, min_size=1, max_size=40))
 def test_split_matches_csv_module(spark, batch):
     df = spark.createDataFrame([(x,) for x in batch], "line string")
@@ -43,7 +43,7 @@ def test_split_matches_csv_module(spark, batch):
     assert got == [python_fields(x) for x in batch]
 
 
-@FAST
+@EXAMPLES
 @given(st.lists(lines, min_size=1, max_size=40))
 def test_accepted_plus_rejected_is_everything(spark, batch):
     parsed = feed.parse_feed_lines(spark.createDataFrame([(x,) for x in batch], "line string"))
@@ -71,7 +71,7 @@ def python_best(data):
     return sorted((v[1] for v in out.values()), key=str)
 
 
-@FAST
+@EXAMPLES
 @given(rows, st.integers(1, 5))
 def test_best_per_key_is_partition_independent(spark, data, parts):
     df = spark.createDataFrame(data, "k int, age int, name string").repartition(parts)
@@ -94,7 +94,7 @@ def python_email_local(v: str) -> str:
     return "*" * len(v)
 
 
-@FAST
+@EXAMPLES
 @given(st.lists(st.text(alphabet="5- .@ab1x", max_size=24), min_size=1, max_size=40))
 def test_text_rules_match_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
@@ -119,7 +119,7 @@ def python_lines(text: str) -> list[str]:
     return re.split(r"\r\n|\r|\n", re.sub(r"(\r\n|\r|\n)\Z", "", text))
 
 
-@FAST
+@EXAMPLES
 @given(st.lists(st.text(alphabet="ab \r\n", max_size=12), min_size=1, max_size=40))
 def test_line_split_matches_python(spark, texts):
     from lakeforge.functions.parsing import split_lines
@@ -129,7 +129,7 @@ def test_line_split_matches_python(spark, texts):
     assert got == [python_lines(t) for t in texts]
 
 
-@FAST
+@EXAMPLES
 @given(st.lists(st.text(alphabet="ab \r\n", max_size=12), min_size=1, max_size=40))
 def test_tokens_match_line_by_line_split(spark, texts):
     from lakeforge.plans.documents import tokens_of_lines
@@ -148,7 +148,7 @@ def python_email_domain(v: str) -> str:
     return "*" * len(v)
 
 
-@FAST
+@EXAMPLES
 @given(st.lists(st.text(alphabet="ab.@1-", max_size=16), min_size=1, max_size=40))
 def test_domain_mask_and_ids_match_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
@@ -179,7 +179,7 @@ def python_number(v):
     return float(t) if re.fullmatch(r"[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?", t) else None
 
 
-@FAST
+@EXAMPLES
 @given(st.lists(st.one_of(st.none(), st.text(alphabet="0129-+. eEx\n", max_size=12)), min_size=1, max_size=40))
 def test_number_parsing_matches_python(spark, values):
     from lakeforge.functions.parsing import number_or_null, strict_integer
@@ -203,7 +203,7 @@ feed_files = st.lists(
 )
 
 
-@FAST
+@EXAMPLES
 @given(feed_files)
 def test_values_follow_each_files_header(spark, files):
     from lakeforge.plans.stock_feeds import STOCK_COLUMNS, rows_by_header
@@ -244,7 +244,7 @@ feed_field = st.one_of(st.text(alphabet="0123456789-x", max_size=11), st.text(al
 feed_lines = st.lists(feed_field, min_size=1, max_size=7).map(",".join)
 
 
-@FAST
+@EXAMPLES
 @given(st.lists(feed_lines, min_size=1, max_size=40))
 def test_feed_rows_match_python(spark, batch):
     parsed = feed.parse_feed_lines(spark.createDataFrame([(x,) for x in batch], "line string"))
@@ -253,7 +253,7 @@ def test_feed_rows_match_python(spark, batch):
     assert got == expected
 
 
-@FAST
+@EXAMPLES
 @given(st.lists(st.lists(st.integers(-4, 4), max_size=12), min_size=1, max_size=30))
 def test_zeros_last_matches_python(spark, arrays):
     from lakeforge.plans.orders import zeros_last
