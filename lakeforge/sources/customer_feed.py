@@ -65,9 +65,9 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("malformed")).select(*FEED_COLUMNS)
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """Raw text of the malformed lines, unchanged, as a single ``value`` column."""
-    return parsed.where(F.col("malformed")).select(F.col("line").alias("value"))
+def rejected_lines(parsed: DataFrame, *carried: str) -> DataFrame:
+    """Raw text of the malformed lines, unchanged, as ``value`` (plus any carried columns, such as the file)."""
+    return parsed.where(F.col("malformed")).select(F.col("line").alias("value"), *carried)
 
 
 def with_corrupt_column(parsed: DataFrame, name: str = "corrupt_data") -> DataFrame:

@@ -146,6 +146,9 @@ def quarantine_feed_files(
 ) -> DataFrame:
     """Split arriving customer feed files into accepted typed rows and quarantined raw lines.
 
+    Quarantined lines keep their text unchanged and name the file they came
+    from, so rejects can be returned to the source file by file.
+
     Each micro-batch writes its two outputs into partitions named by the batch
     id with dynamic overwrite, so a batch replayed after a restart replaces its
     own output instead of adding to it.
@@ -153,7 +156,7 @@ def quarantine_feed_files(
     lines = (
         spark.readStream.format("text").option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch).load(landing)
-        .select(F.col("value").alias("line"))
+        .select(F.col("value").alias("line"), relative_path(F.col("_metadata.file_path"), landing).alias("source_file"))
     )
 
     def split(batch: DataFrame, batch_id: int) -> None:
@@ -163,7 +166,7 @@ def quarantine_feed_files(
             feed.accepted(parsed).withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite").options(
                 **writer_opts
             ).partitionBy(BATCH_COL).parquet(accepted_dir)
-            feed.rejected_lines(parsed).withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite").options(
+            feed.rejected_lines(parsed, "source_file").withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite").options(
                 **writer_opts
             ).partitionBy(BATCH_COL).parquet(quarantine_dir)
         finally:
