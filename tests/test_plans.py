@@ -45,3 +45,16 @@ def test_skewed_customer_is_combined_before_shuffle(spark, tiny_dir):
 def test_latest_version_limits_before_shuffle(spark, tiny_dir):
     plan = plan_of(transactions.txn_latest_version(spark, tiny_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_line_scans_read_only_what_they_need(spark, tiny_dir):
+    plan = plan_of(quotes.quote_declared_schema_scan(spark, tiny_dir))
+    assert "ReadSchema: struct<line:string>" in plan
+    assert "Not(EqualTo(line,exchange_name~stock_name~closing_rate))" in plan
+    plan = plan_of(customer_feed.cust_feed_dropmalformed_scan(spark, tiny_dir))
+    assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_word_count_combines_before_shuffle(spark, tiny_dir):
+    plan = plan_of(documents.doc_word_count(spark, tiny_dir))
+    assert "partial_count" in plan
