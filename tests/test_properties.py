@@ -261,3 +261,15 @@ def test_zeros_last_matches_python(spark, arrays):
     df = spark.createDataFrame([(a,) for a in arrays], "a array<int>")
     got = [r["z"] for r in df.select(zeros_last(F.col("a")).alias("z")).collect()]
     assert got == [sorted(x for x in a if x != 0) + [0] * a.count(0) for a in arrays]
+
+
+@EXAMPLES
+@given(st.lists(st.text(alphabet="aÅé😀 -", max_size=10), min_size=1, max_size=40), st.integers(0, 3), st.integers(0, 3))
+def test_positional_mask_counts_code_points(spark, values, lead, trail):
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r["m"] for r in df.select(pv.mask_positional(F.col("v"), lead, trail).alias("m")).collect()]
+    expected = [
+        (v[:lead] + "*" * (len(v) - lead - trail) + (v[len(v) - trail:] if trail else "")) if len(v) >= lead + trail + 1 else "*" * len(v)
+        for v in values
+    ]
+    assert got == expected
