@@ -273,3 +273,20 @@ def test_positional_mask_counts_code_points(spark, values, lead, trail):
         for v in values
     ]
     assert got == expected
+
+
+@EXAMPLES
+@given(st.lists(st.text(alphabet="ab~ 1.", max_size=12), min_size=1, max_size=40))
+def test_quote_split_matches_python(spark, batch):
+    from lakeforge.plans.quotes import QUOTE_HEADER, headerless_rows, split_tilde
+
+    lines = spark.createDataFrame([("q/f.csv", i + 1, x) for i, x in enumerate(batch)], "path string, line_no int, line string")
+
+    def fields(x, n):
+        f = x.split("~")
+        return tuple(f[i] if i < len(f) and f[i] != "" else None for i in range(n))
+
+    got = sorted((tuple(r) for r in headerless_rows(lines).select("_c0", "_c1", "_c2").collect()), key=str)
+    assert got == sorted((fields(x, 3) for x in batch if x != ""), key=str)
+    kept = split_tilde(lines, ["a", "b"]).count()
+    assert kept == sum(1 for x in batch if x not in ("", QUOTE_HEADER))
