@@ -279,3 +279,18 @@ QUOTE_CROSS_LISTED_STOCKS_SQL = f"""
     FROM ({_DECLARED_SQL}) WHERE stock_name IS NOT NULL AND exchange_name IS NOT NULL
     GROUP BY 1 HAVING count(DISTINCT exchange_name) > 1
 """
+QUOTE_INFER_TYPES_SQL = """
+    WITH q AS (SELECT * FROM quote_lines WHERE regexp_matches(path, '(^|/)q[^/]*$')),
+    h AS (SELECT string_split(min(line), '~') AS names FROM q WHERE line_no = 1),
+    names AS (SELECT (generate_subscripts(names, 1) - 1) AS position, unnest(names) AS column_name FROM h),
+    vals AS (SELECT (generate_subscripts(f, 1) - 1) AS position, trim(unnest(f)) AS v
+             FROM (SELECT string_split(line, '~') AS f FROM q WHERE line_no > 1 AND line <> '')),
+    votes AS (SELECT position, count(*) AS n,
+                     count(*) FILTER (WHERE NOT (regexp_full_match(v, '-?[0-9]+') AND try_cast(v AS INTEGER) IS NOT NULL)) AS not_int,
+                     count(*) FILTER (WHERE NOT regexp_full_match(v, '[-+]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][-+]?[0-9]+)?')) AS not_num
+              FROM vals WHERE v <> '' GROUP BY position)
+    SELECT position::INT AS position, column_name,
+           CASE WHEN coalesce(n, 0) = 0 THEN 'string' WHEN not_int = 0 THEN 'int' WHEN not_num = 0 THEN 'double'
+                ELSE 'string' END AS inferred_type
+    FROM names LEFT JOIN votes USING (position)
+"""

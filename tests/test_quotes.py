@@ -24,6 +24,7 @@ CASES = [
     (qt.quote_rejected_rates, qt.QUOTE_REJECTED_RATES_SQL),
     (qt.quote_stock_partition_read, qt.QUOTE_STOCK_PARTITION_READ_SQL),
     (qt.quote_cross_listed_stocks, qt.QUOTE_CROSS_LISTED_STOCKS_SQL),
+    (qt.quote_infer_types, qt.QUOTE_INFER_TYPES_SQL),
 ]
 
 
