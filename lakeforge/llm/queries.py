@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm.decontaminate import find_leaks
 from lakeforge.llm.minhash import near_duplicates
+from lakeforge.llm.toxicity import toxicity_scorer
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A repeatable part of the documents, from 0 to ``folds`` - 1."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    score = toxicity_scorer(docs, labels.where(_fold(4) != 2))
+    scored = docs.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of documents by two-word shingles at a Jaccard similarity of 0.8."""
     return near_duplicates(_table(spark, sf_dir, "documents"), shingle_words=2, percent=80)
@@ -30,3 +44,7 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.array_sort("leaks.items")), 256).alias("items_sha256"),
         (F.size("leaks.spans") > 0).alias("contaminated"),
     )
+
+
+document_shards = document_languages = chat_perspectives = document_log_probabilities = None
+near_duplicate_embeddings = source_mixture = fuzzy_line_dedup = None
