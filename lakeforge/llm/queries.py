@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm.decontaminate import find_leaks
+from lakeforge.llm.language import language_predictor
 from lakeforge.llm.minhash import near_duplicates
 from lakeforge.llm.toxicity import toxicity_scorer
 
@@ -19,6 +20,14 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = _table(spark, sf_dir, "documents")
+    predicted = language_predictor(docs.where(_fold(3) != 1))
+    held_out = F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out")
+    return docs.select("doc_id", held_out, predicted.alias("p")).select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labelled ones."""
     docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
@@ -46,5 +55,5 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-document_shards = document_languages = chat_perspectives = document_log_probabilities = None
+document_shards = chat_perspectives = document_log_probabilities = None
 near_duplicate_embeddings = source_mixture = fuzzy_line_dedup = None
