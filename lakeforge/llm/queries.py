@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.llm.decontaminate import find_leaks
 from lakeforge.llm.language import language_predictor
+from lakeforge.llm.log_bilinear import log_probabilities
 from lakeforge.llm.minhash import near_duplicates
 from lakeforge.llm.toxicity import toxicity_scorer
 
@@ -36,6 +37,13 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def document_log_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document under a log-bilinear model learned from six sevenths of them."""
+    docs = _table(spark, sf_dir, "documents")
+    scored = log_probabilities(docs, docs.where(F.coalesce(_fold(7) != 2, F.lit(True))))
+    return scored.select("doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of documents by two-word shingles at a Jaccard similarity of 0.8."""
     return near_duplicates(_table(spark, sf_dir, "documents"), shingle_words=2, percent=80)
@@ -55,5 +63,5 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-document_shards = chat_perspectives = document_log_probabilities = None
+document_shards = chat_perspectives = None
 near_duplicate_embeddings = source_mixture = fuzzy_line_dedup = None
