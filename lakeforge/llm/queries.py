@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.llm.chat import perspectives
 from lakeforge.llm.decontaminate import find_leaks
 from lakeforge.llm.language import language_predictor
 from lakeforge.llm.log_bilinear import log_probabilities
 from lakeforge.llm.minhash import near_duplicates
+from lakeforge.llm.mixing import mixed, token_count
+from lakeforge.llm.sharding import assign_shards, first_map, slot_loads, slot_of
+from lakeforge.llm.tables import stored
 from lakeforge.llm.toxicity import toxicity_scorer
 
+SHARDS = 40
+MIX_WEIGHTS = {"lang": {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}}
+
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -63,5 +70,28 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-document_shards = chat_perspectives = None
-near_duplicate_embeddings = source_mixture = fuzzy_line_dedup = None
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document in one of 40 shards of near equal bytes, by virtual slots and a stored slot map."""
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long")
+    docs = _table(spark, sf_dir, "documents").select("doc_id", size.alias("size"), F.crc32("text").alias("text_crc32"), slot_of(F.col("doc_id")).alias("slot_id"))
+    loads = stored(slot_loads(docs, F.col("size")), "slot-loads")
+    placed = assign_shards(docs, stored(first_map(loads, SHARDS), "slot-map"), loads)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "slot_id")
+
+
+def chat_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation from the view of each of its speakers, with the ranges to learn from."""
+    return perspectives(_table(spark, sf_dir, "conversations"))
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents drawn to target weights by domain, language and source, for 80 % of the corpus's tokens.
+
+    Sources carry no domain of their own, so four domains are formed from their names.
+    """
+    docs = _table(spark, sf_dir, "documents").withColumn("domain", F.concat(F.lit("domain"), F.crc32(F.coalesce("source", F.lit(""))) % 4))
+    drawn = mixed(docs, ["domain", "lang", "source"], MIX_WEIGHTS, share=0.8, epochs=2)
+    return drawn.select("doc_id", "domain", "lang", "source", token_count(F.col("text")).alias("n_tokens"), "epoch")
+
+
+near_duplicate_embeddings = fuzzy_line_dedup = None
