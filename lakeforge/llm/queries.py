@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from lakeforge.llm.chat import perspectives
 from lakeforge.llm.decontaminate import find_leaks
 from lakeforge.llm.language import language_predictor
+from lakeforge.llm.lines import fuzzy_lines
 from lakeforge.llm.log_bilinear import log_probabilities
 from lakeforge.llm.minhash import near_duplicates
 from lakeforge.llm.mixing import mixed, token_count
 from lakeforge.llm.sharding import assign_shards, first_map, slot_loads, slot_of
 from lakeforge.llm.tables import stored
 from lakeforge.llm.toxicity import toxicity_scorer
+from lakeforge.llm.vectors import near_duplicate_vectors
 
 SHARDS = 40
 MIX_WEIGHTS = {"lang": {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}}
@@ -94,4 +96,11 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     return drawn.select("doc_id", "domain", "lang", "source", token_count(F.col("text")).alias("n_tokens"), "epoch")
 
 
-near_duplicate_embeddings = fuzzy_line_dedup = None
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings with the same label and a cosine of at least 0.98."""
+    return near_duplicate_vectors(_table(spark, sf_dir, "embeddings"), "vec_id", "embedding", "label")
+
+
+def fuzzy_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines of each document that repeat an earlier line of the corpus, exactly or nearly."""
+    return fuzzy_lines(_table(spark, sf_dir, "documents"))

@@ -46,15 +46,22 @@ def labels_by_query(n: int, linked: Callable[[int], np.ndarray], asked: np.ndarr
 
 def _verifier(matcher: Matcher):
     def verify(table: pa.Table) -> pa.Table:
-        """Links from every item to the first one of its component in this block."""
-        node, first = np.unique(table.column("node").to_numpy(), return_index=True)
-        if len(node) < 2:
-            return pa.table({"a": node[:0], "b": node[:0]})
-        payloads = table.column("payload").take(pa.array(first)).to_pylist()
-        asked = table.column("asked").to_numpy(zero_copy_only=False)[first] if "asked" in table.column_names else None
-        label = labels_by_query(len(node), matcher(payloads), asked)
-        _, head, which = np.unique(label, return_index=True, return_inverse=True)
-        other = node[head[which]]
+        """Links from every item to the first one of its component, for each team in the table."""
+        team, node = table.column("team").to_numpy(), table.column("node").to_numpy()
+        order = np.lexsort((node, team))
+        team, node = team[order], node[order]
+        new = np.ones(len(node), bool)
+        new[1:] = (team[1:] != team[:-1]) | (node[1:] != node[:-1])
+        order, team, node = order[new], team[new], node[new]
+        payloads = table.column("payload").take(pa.array(order)).to_pylist()
+        asked = table.column("asked").to_numpy(zero_copy_only=False)[order] if "asked" in table.column_names else None
+        other = node.copy()
+        cuts = np.flatnonzero(np.append(True, team[1:] != team[:-1])).tolist()
+        for x, y in zip(cuts, [*cuts[1:], len(team)]):
+            if y - x > 1:
+                label = labels_by_query(y - x, matcher(payloads[x:y]), None if asked is None else asked[x:y])
+                _, head, which = np.unique(label, return_index=True, return_inverse=True)
+                other[x:y] = node[x:y][head[which]]
         return pa.table({"a": node[node != other], "b": other[node != other]})
 
     return verify
@@ -74,8 +81,11 @@ def links_within(items: DataFrame, teams: DataFrame, matcher: Matcher) -> DataFr
     several blocks, which may hold a large part of all rows, are spread over as
     many tasks and then joined block by block.
     """
-    block = F.pmod(F.xxhash64("node"), "blocks").alias("block")
-    links = items.groupBy("team", block).applyInArrow(_verifier(matcher), "a long, b long")
+    bins = teams.count() // BLOCK_ROWS + 1
+    # Small teams share tasks; a block of a large one is a task of its own.
+    own = F.when(F.col("blocks") > 1, F.col("team"))
+    part = F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("node"), "blocks")).otherwise(F.pmod(F.xxhash64("team"), F.lit(bins)))
+    links = items.groupBy(own.alias("own"), part.alias("part")).applyInArrow(_verifier(matcher), "a long, b long")
     if teams.where("blocks > 1").isEmpty():
         return stored(links, "links")
     return _across_blocks(items.where("blocks > 1"), stored(links, "links"), matcher)
