@@ -78,7 +78,7 @@ def mixed(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float
     sizes = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     budgets = leaf_budgets(sizes, names, {n: weights.get(c, {}) for n, c in zip(names, levels)}, share, epochs)
     budgets = budgets.join(sizes, names).withColumn("whole", F.floor(F.col("budget") / F.col("tokens") + 1e-9))
-    leaves = stored(budgets.withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("whole") * F.col("tokens"))).drop("budget", "tokens"), "mix-leaves")
+    leaves = stored(budgets.withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("whole") * F.col("tokens"))).drop("budget", "tokens").coalesce(1), "mix-leaves")
 
     # A leaf's documents stand in the order of this hash in the epoch that its budget ends in.
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "whole", "doc_id"), 1)
@@ -89,7 +89,9 @@ def mixed(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float
     # Within the range where the budget ends, documents are added one by one.
     upto = F.col("before") + F.sum("tokens").over(Window.partitionBy(*names).orderBy("place"))
     stops = ordered.join(edge, [*names, "range"]).withColumn("upto", upto).where("upto > rest").groupBy(*names).agg(F.min("place").alias("stop"))
-    drawn = keyed.join(leaves.join(stops, names, "left"), names)
+    # Stored in one file, this small table has a known size: Spark sends it to all tasks and leaves the texts in place.
+    cuts = stored(leaves.join(stops, names, "left").coalesce(1), "mix-cuts")
+    drawn = keyed.join(cuts, names)
     times = F.col("whole") + F.when(F.col("stop").isNull() | (place < F.col("stop")), 1).otherwise(0)
     drawn = drawn.withColumn("_times", F.least(times, F.lit(epochs))).where("_times > 0")
     drawn = drawn.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times").cast("int") - 1)))
