@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeforge.llm.fm_index import FMIndex
 from lakeforge.llm.words import ALPHANUMERIC, Words, pieces, words_of
 
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 20
 BLOCK_BYTES = 1 << 24
 _SPANS = "array<struct<first:long,end:long,start_char:long,end_char:long>>"
 _LEAKS = f"struct<n_words:long,spans:{_SPANS},items:array<string>>"

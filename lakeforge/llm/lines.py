@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeforge.llm.components import connected_components
 from lakeforge.llm.tables import stored
 from lakeforge.llm.teams import labels_by_query, links_within, with_blocks
-from lakeforge.llm.words import ALPHANUMERIC, _powers, mix, pieces, words_of
+from lakeforge.llm.words import ALPHANUMERIC, mix, pieces, powers, words_of
 
 MOST_BITS = 3
 #: 64 bits in five blocks. With at most three bits different, two blocks are equal.
@@ -36,7 +36,7 @@ def _lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         first, end = bounds[:-1][full], bounds[1:][full]
         if not len(first):
             continue
-        up, down = _powers(1 << 21)
+        up, down = powers(len(words.hashes))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * up[: len(words.hashes)])])
         line = mix((sums[end] - sums[first]) * down[first] + (end - first).astype(np.uint64))
         # Pairs of neighbours tell lines apart better than words, most of which are common.

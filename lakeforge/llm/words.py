@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -38,8 +38,8 @@ _LOWER[65:91] += 32
 _CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=1)
+def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
         steps = np.full(n + 1, base, np.uint64)
@@ -55,6 +55,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the hash base and of its inverse."""
+    return _power_table(max(SLICE_BYTES * 4, 1 << n.bit_length()))
+
+
 @dataclass
 class Words:
     """Words of a few texts: hash, byte range in ``data``, and per text the range of its words."""
@@ -102,7 +107,7 @@ def words_of(texts: pa.Array, is_word: np.ndarray) -> Words:
     ends = offsets[1:][np.diff(offsets) > 0] - 1
     last[ends] |= inside[ends]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
-    up, down = _powers(max(SLICE_BYTES * 2, 1 << n.bit_length()))
+    up, down = powers(n)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_CODES[data] * up[:n], out=sums[1:])
     hashes = mix((sums[stops] - sums[starts]) * down[starts])
