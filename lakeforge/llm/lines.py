@@ -16,6 +16,7 @@ from lakeforge.llm.teams import labels_by_query, links_within, with_blocks
 from lakeforge.llm.words import ALPHANUMERIC, mix, pieces, powers, words_of
 
 MOST_BITS = 3
+HASH_PARTS = 1 << 20
 #: 64 bits in five blocks. With at most three bits different, two blocks are equal.
 _EDGES = [0, 13, 26, 39, 52, 64]
 _PAIRS = list(combinations(range(5), 2))
@@ -170,7 +171,10 @@ def fuzzy_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     placed = stored(placed.join(several, "component"), "line-teams")
     teams = with_blocks(placed.select("node", "component"))
     wanted = placed.groupBy("first.doc_id", "first.version").agg(F.collect_set("node").alias("wanted"))
-    found = docs.join(wanted, ["doc_id", "version"]).select("text", "wanted").mapInArrow(_wanted_lines, "node long, payload binary")
+    # A set of hash parts with a fixed greatest size first keeps most other texts out of the join.
+    part = F.pmod(F.xxhash64("doc_id", "version"), F.lit(HASH_PARTS)).alias("part")
+    likely = docs.withColumn("part", part).join(F.broadcast(wanted.select(part).distinct()), "part", "left_semi")
+    found = likely.join(wanted, ["doc_id", "version"]).select("text", "wanted").mapInArrow(_wanted_lines, "node long, payload binary")
     links = links_within(found.join(teams, "node"), teams, edit_matcher(percent))
     groups = connected_components(links).withColumnRenamed("node", "line")
     named = kinds.select("line", "first").join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
