@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 # A separator followed by a field that is either double-quoted (a doubled quote
 # stands for one quote inside) or any run of characters up to the next separator.
 # The line is matched with one separator put in front, so that no match is empty.
-_QUOTED_FIELD = r'{sep}("(?:[^"]|"")*"|[^{sep}]*)'
+# Possessive repeats keep the matcher from using stack for every character of a long field.
+_QUOTED_FIELD = r'{sep}("[^"]*+(?:""[^"]*+)*+"|[^{sep}]*)'
 
 # Whole-number text: optional leading minus, ASCII digits only.
 INTEGER_TEXT = r"^-?[0-9]+\z"

@@ -32,7 +32,9 @@ def _stored_bucket_count(spark: SparkSession, target: str) -> int | None:
     """Bucket count of an existing table (one row read), or None when there is no table."""
     try:
         row = spark.read.parquet(target).select(BUCKETS_COL).limit(1).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row[0][0] if row else None
 

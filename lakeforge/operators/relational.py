@@ -52,11 +52,6 @@ def desc_number_key(c: Column, nulls_lowest: bool = True) -> list[Column]:
     return [c.isNull() if nulls_lowest else c.isNotNull(), -c.cast("double")]
 
 
-def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Any one whole row per key (NULL keys form one group). Aggregates map-side."""
-    return df.dropDuplicates(list(keys))
-
-
 def exact_dedup(df: DataFrame) -> DataFrame:
     """Drop exact repeated rows; NULL equals NULL."""
     return df.distinct()

@@ -17,8 +17,8 @@ from lakeforge.sources.tables import read_table
 BOOK_SCHEMA = (
     "_id string, author string, title string, genre string, price string, publish_date string, description string"
 )
-# A complete book element, from its opening tag to its closing tag.
-BOOK_ELEMENT = r"(?s)<book\b[^>]*>.*?</book>"
+# A complete book element: one that closes itself, or from its opening tag to its closing tag.
+BOOK_ELEMENT = r"(?s)<book(?:\s[^>]*)?/>|<book(?:\s[^>]*)?>.*?</book>"
 BOOK_COLUMNS = ["id", "author", "title", "genre", "price", "publish_date", "description", "FirstName", "LastName"]
 
 
@@ -94,11 +94,6 @@ def book_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_price.withColumn("_prices", prices).where("_prices > 1").drop("_prices")
 
 
-def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read XML catalogue files directly, one row per ``book`` element."""
-    return spark.read.option("rowTag", "book").option("rootTag", "catalog").xml(path)
-
-
 BOOK_CATALOG_INCOMPLETE_SQL = """
     SELECT path, (len(regexp_extract_all(xml, '<book\\b'))
                   - len(regexp_extract_all(xml, '(?s)<book\\b[^>]*>.*?</book>')))::INT AS incomplete

@@ -38,9 +38,10 @@ def order_qty_zeros_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order, quantity codes (``floor(qty) % 5``) sorted ascending with zeros last.
 
     An order has a handful of lines, so collecting its codes is bounded by the
-    order, not by the table.
+    order, not by the table. NULL quantities have no code; an order of only such
+    lines keeps its row with an empty list.
     """
-    li = read_table(spark, data_dir, "lineitem").where(F.col("l_quantity").isNotNull())
+    li = read_table(spark, data_dir, "lineitem")
     codes = li.groupBy("l_orderkey").agg(
         F.collect_list((F.floor("l_quantity") % 5).cast("int")).alias("c")
     )
@@ -68,6 +69,6 @@ NATION_SEGMENT_LAST_ORDER_SQL = """
 ORDER_QTY_ZEROS_LAST_SQL = """
     SELECT l_orderkey,
            list_concat(list_sort(list_filter(c, lambda x: x <> 0)), list_filter(c, lambda x: x = 0)) AS codes
-    FROM (SELECT l_orderkey, list((floor(l_quantity)::BIGINT % 5)::INT) AS c FROM lineitem
-          WHERE l_quantity IS NOT NULL GROUP BY l_orderkey)
+    FROM (SELECT l_orderkey, coalesce(list((floor(l_quantity)::BIGINT % 5)::INT) FILTER (l_quantity IS NOT NULL), []) AS c
+          FROM lineitem GROUP BY l_orderkey)
 """

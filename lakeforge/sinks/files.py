@@ -51,6 +51,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True, s
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("nullValue", _READ_NULL_MARKER)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)  # values may hold line breaks
         .csv(path)
     )
 
@@ -83,6 +84,8 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
     """
     try:
         df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return df.select(*StructType.fromDDL(schema).fieldNames())

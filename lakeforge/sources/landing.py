@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 
 def relative_path(file_path: Column, root: str) -> Column:
-    """Path of a scanned file relative to the landing ``root`` folder."""
+    """Path of a scanned file relative to the landing ``root`` folder.
+
+    Spark reports paths in URL form; they are decoded, so a space stays a space.
+    """
+    file_path = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
     marker = root.rstrip("/") + "/"
     if "://" in marker:
         marker = marker.split("://", 1)[1]

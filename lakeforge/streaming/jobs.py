@@ -25,17 +25,18 @@ from lakeforge.sources.tables import TXN_COLUMNS, TXN_SCHEMA
 BATCH_COL = "_batch"
 
 
-def transaction_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Transactions landing as Parquet files in the folder ``source``.
+def transaction_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Transactions landing as Parquet files in ``source``, a folder or a single file.
 
-    ``source`` may end in ``/<name>`` with a wildcard-free file name pattern
-    to take only matching files of that folder (a table stored as one file).
+    All files that have landed make one micro-batch, unless ``files_per_batch``
+    limits it. A stream takes a single file only through a pattern, and a pattern
+    that fits one name also takes a folder of that name.
     """
-    reader = spark.readStream.schema(TXN_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    folder, _, name = source.rstrip("/").rpartition("/")
-    if name.endswith(".parquet") and "*" not in name:
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
+    reader = spark.readStream.schema(TXN_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    source = source.rstrip("/")
+    return reader.parquet(source if "*" in source else f"{source[:-1]}[{source[-1]}]")
 
 
 def _run(query) -> None:
@@ -75,13 +76,14 @@ def running_state_totals(
 
 
 def dedup_stream(
-    spark: SparkSession, source: str, target: str, checkpoint: str, watermark: str | None = "7 days"
+    spark: SparkSession, source: str, target: str, checkpoint: str, watermark: str | None = None
 ) -> DataFrame:
     """Pass each distinct (txnno, load_ts) row once to an append-only Parquet sink.
 
-    Copies share ``load_ts``; with a watermark on it, the de-duplication state
-    is evicted once the stream has moved well past a key, which keeps state
-    bounded on an endless stream of rows landing in ``load_ts`` order.
+    Copies share ``load_ts``. Every key is remembered, so rows may land in any
+    order. A ``watermark`` bounds that memory on an endless stream, but drops
+    rows that land later than it allows: give one only where rows are known to
+    land in about ``load_ts`` order.
     """
     rows = transaction_stream(spark, source)
     if watermark:

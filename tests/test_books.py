@@ -70,7 +70,7 @@ def test_incomplete_matches_duckdb(spark, small_dir):
     assert_same_bag(bk.book_catalog_incomplete(spark, small_dir), small_dir, bk.BOOK_CATALOG_INCOMPLETE_SQL)
 
 
-def test_read_catalog_files_directly(spark, tmp_path):
+def test_read_whole_catalog_files(spark, tmp_path):
     from lakeforge.sources.landing import read_whole_files
 
     # Catalogue text made up for the test.
@@ -81,8 +81,6 @@ def test_read_catalog_files_directly(spark, tmp_path):
         '<book id="b2"><author>C</author></book></catalog>',
         encoding="utf-8",
     )
-    rows = bk.read_catalog_files(spark, str(tmp_path / "catalog" / "day1")).orderBy("_id").collect()
-    assert [r["_id"] for r in rows] == ["b1", "b2"] and rows[0]["price"] == 1.5
     whole = read_whole_files(spark, str(tmp_path), ["catalog"]).collect()
     assert [r["path"] for r in whole] == ["catalog/day1/books_1.xml"]
     files = whole[0]
@@ -90,6 +88,12 @@ def test_read_catalog_files_directly(spark, tmp_path):
     assert parsed.count() == 2
 
 
+def test_self_closing_book_leaves_the_next_one(spark):
+    # Catalogue text made up for the test.
+    files = spark.createDataFrame([("f", '<catalog><book id="1"/><book id="2"><price>2</price></book></catalog>')], "path string, xml string")
+    assert {r["id"] for r in bk.parse_books(bk.book_elements(files)).collect()} == {"1", "2"}
+
+
 def test_price_changes_match_python(spark, small_dir):
     texts = pd.read_parquet(os.path.join(small_dir, "book_xml.parquet"))
     seen = {}

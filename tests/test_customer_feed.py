@@ -120,4 +120,13 @@ def test_enrichment_with_fixed_load_time(spark):
     tidy = cf.tidy_customers(feed.accepted(feed.parse_feed_lines(literal_lines(spark))))
     row = cf.enrich_customers(tidy, datetime.datetime(2026, 3, 5, 0, 0, 0)).where("id = 1").first()
     assert (row["load_dt"], row["load_year"], row["load_yymm"]) == (datetime.date(2026, 3, 5), 2026, "26/03")
-    assert row["load_ts_text"] == "2026/03/05 00:00:00" and row["nameprof"] == "Reed is a Writer"
+    assert row["load_ts_text"] == "2026/03/05 00:00:00" and row["summary"] == "Reed is a Writer"
+
+
+def test_very_long_quoted_field_parses(spark):
+    from lakeforge.functions.parsing import split_quoted
+    from pyspark.sql import functions as F
+
+    long_name = "a,b" * 70_000
+    line = spark.createDataFrame([(f'1,"{long_name}",x',)], "line string")
+    assert line.select(split_quoted(F.col("line")).alias("f")).first()["f"] == ["1", long_name, "x"]

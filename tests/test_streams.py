@@ -53,3 +53,13 @@ def test_empty_landing_gives_empty_results(spark, tmp_path):
     assert jobs.running_state_totals(spark, str(land), f"{out}/t", f"{out}/c1").count() == 0
     assert jobs.upsert_stream(spark, str(land), f"{out}/u", f"{out}/c2").count() == 0
     assert jobs.dedup_stream(spark, str(land), f"{out}/d", f"{out}/c3").count() == 0
+
+
+def test_streams_read_a_table_of_part_files_in_any_order(spark, small_dir, tmp_path):
+    from lakeforge.streaming import jobs
+    from pyspark.sql import functions as F
+
+    rows = spark.read.parquet(f"{small_dir}/txns.parquet")
+    rows.repartition(4, F.xxhash64("txnno")).write.parquet(str(tmp_path / "txns.parquet"))
+    passed = jobs.dedup_stream(spark, str(tmp_path / "txns.parquet"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert passed.count() == rows.select("txnno", "load_ts").distinct().count()
