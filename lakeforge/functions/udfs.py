@@ -38,17 +38,22 @@ def register_python_upper(spark: SparkSession, name: str = PY_UPPER_NAME) -> str
     return name
 
 
+def _not_json(text):
+    raise ValueError(f"{text} is not JSON")
+
+
 def _normalise_object(text):
     if text is None:
         return None
     try:
-        value = json.loads(text)
+        value = json.loads(text, parse_int=str, parse_float=str, parse_constant=_not_json)  # 1.10 stays 1.10
     except ValueError:
         return None
     if not isinstance(value, dict):
         return None
-    flat = {k: (v if v is None or isinstance(v, str) else json.dumps(v)) for k, v in value.items()}
-    return json.dumps(flat)
+    if any(isinstance(v, (dict, list)) for v in value.values()):
+        value |= {k: v for k, v in json.loads(text).items() if isinstance(v, (dict, list))}
+    return json.dumps({k: v if v is None or isinstance(v, str) else json.dumps(v) for k, v in value.items()})
 
 
 @F.pandas_udf(StringType())

@@ -1,80 +1,63 @@
 """Upserts into a stored table without a table format that supports MERGE.
 
-The table is Parquet partitioned by a hash bucket of its key. A merge reads
-only the buckets its changes touch (a partition filter on the bucket column,
-so untouched buckets are never scanned), keeps the latest version of every key,
-cuts the lineage in the shared checkpoint folder, and rewrites just those
-buckets with dynamic partition overwrite. Buckets without changes are not
-rewritten. Because the latest version always wins, replaying a batch after a
-restart leaves the table unchanged.
-
-The bucket count is chosen when the table is first written and stored with
-its rows, so later merges hash keys the same way whatever their settings.
+The table is a Parquet folder of appended batches. A merge keeps the latest
+version of every key among its changes, drops those that are no newer than what
+is stored, and appends the rest as one batch; nothing stored is rewritten. A
+batch replayed after a stop therefore finds its rows stored and writes nothing,
+even if the first attempt had stored only some of them. Reading takes the latest
+version of each key. As versions add up, :func:`compact` writes the current ones
+to a new folder, in its own job.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeforge.operators.relational import latest_per_key
-from lakeforge.session import cut_lineage
 
-BUCKET_COL = "_bucket"
-BUCKETS_COL = "_buckets"
+MERGE_COL = "_merge"
 
 
-def _stored_bucket_count(spark: SparkSession, target: str) -> int | None:
-    """Bucket count of an existing table (one row read), or None when there is no table."""
+def _versions(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """Every stored version; no rows when nothing has been merged yet."""
     try:
-        row = spark.read.parquet(target).select(BUCKETS_COL).limit(1).collect()
+        stored = spark.read.schema(schema).parquet(target)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    return row[0][0] if row else None
+        return spark.createDataFrame([], schema)
+    return stored.select(schema.fieldNames())
 
 
-def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    """The stored table without its bucket columns."""
-    return spark.read.parquet(target).drop(BUCKET_COL, BUCKETS_COL)
+def read_merged(spark: SparkSession, target: str, keys: Sequence[str], order_col: str, schema: StructType | str) -> DataFrame:
+    """The current rows of the table: per key, the version with the greatest ``order_col``."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return latest_per_key(_versions(spark, target, schema), keys, order_col)
 
 
-def merge_latest(
-    spark: SparkSession,
-    target: str,
-    changes: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    buckets: int | None = None,
-) -> None:
+def merge_latest(spark: SparkSession, target: str, changes: DataFrame, keys: Sequence[str], order_col: str) -> None:
     """Upsert ``changes`` into the table at ``target``: per key, the greatest ``order_col`` wins.
 
-    ``buckets`` applies when the table is created (default: the session's
-    shuffle partition count, so it follows the cluster's size).
+    Of the stored table only the keys and ``order_col`` are read. NULL keys are
+    one key, and a NULL ``order_col`` is older than every value.
     """
-    stored = _stored_bucket_count(spark, target)
-    n = stored or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
-    latest = (
-        latest_per_key(changes, keys, order_col)
-        .withColumn(BUCKETS_COL, F.lit(n))
-        .withColumn(BUCKET_COL, bucket)
-    )
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if stored is None:
-        latest.write.mode("overwrite").options(**writer_opts).partitionBy(BUCKET_COL).parquet(target)
-        return
-    latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # At most ``n`` small integers: the partition filter lets the scan skip untouched buckets.
-        touched = [r[0] for r in latest.select(BUCKET_COL).distinct().collect()]
-        affected = spark.read.parquet(target).where(F.col(BUCKET_COL).isin(touched))
-        merged = cut_lineage(latest_per_key(affected.unionByName(latest), keys, order_col))
-        merged.write.mode("overwrite").options(**writer_opts).partitionBy(BUCKET_COL).parquet(target)
-    finally:
-        latest.unpersist()
+    stored = _versions(spark, target, changes.select(*keys, order_col).schema)
+    stored = stored.toDF(*[f"_k{i}" for i in range(len(keys))], "_stored")
+    latest = latest_per_key(changes, keys, order_col)
+    known = F.col(order_col).isNull() | (F.col("_stored") >= F.col(order_col))
+    for i, k in enumerate(keys):
+        known = known & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    newer = latest.join(stored, known, "left_anti")
+    newer.withColumn(MERGE_COL, F.lit(f"m-{uuid.uuid4().hex}")).write.mode("append").partitionBy(MERGE_COL).parquet(target)
+
+
+def compact(spark: SparkSession, source: str, target: str, keys: Sequence[str], order_col: str, schema: StructType | str) -> None:
+    """Write the current rows of the table at ``source`` as a new table at ``target``, ready for further merges."""
+    current = read_merged(spark, source, keys, order_col, schema)
+    current.withColumn(MERGE_COL, F.lit("compacted")).write.partitionBy(MERGE_COL).parquet(target)

@@ -14,9 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookups below this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
@@ -57,27 +54,6 @@ def exact_dedup(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: Column | str | Sequence[str],
-    how: str = "left",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-    bounded_by: DataFrame | None = None,
-) -> DataFrame:
-    """Join facts to a lookup, broadcasting the lookup only when its size is checked small.
-
-    The lookup's row count is measured first (a cheap job on a dimension), or
-    that of ``bounded_by``, a cheaper input the lookup has no more rows than
-    (for example the raw table a grouped lookup is built from). Above
-    ``row_limit`` the join is left to Spark's shuffle join, which adaptive
-    execution may still convert at run time.
-    """
-    if (bounded_by if bounded_by is not None else lookup).count() <= row_limit:
-        lookup = F.broadcast(lookup)
-    return facts.join(lookup, on, how)
-
-
 def unpivot_rows(df: DataFrame, name_col: str, columns: dict[str, Sequence[Column]], value_names: Sequence[str]) -> DataFrame:
     """Turn one wide row of per-column figures into one row per column.
 

@@ -18,6 +18,9 @@ from lakeforge.sources.tables import read_table
 PROPS_TYPES = {"tier": "string", "visits": "bigint", "opt_in": "boolean", "eye": "string"}
 # JSON value kinds, as reported for a variant value, that match each property type.
 _VARIANT_KIND = {"string": "STRING", "bigint": "BIGINT", "boolean": "BOOLEAN"}
+_WRAPPED_PROPS = f"props struct<{', '.join(f'{k}: variant' for k in PROPS_TYPES)}>, end int"
+# Spark's JSON parser also takes single quotes and NaN unless told otherwise.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +112,12 @@ def typed_properties(profiles: DataFrame) -> DataFrame:
     expected, say) becomes NULL instead of being converted.
     """
     props = F.col("props")
-    is_object = F.json_object_keys(props).isNotNull()
-    parsed = F.from_json(props, ", ".join(f"{k} variant" for k in PROPS_TYPES))
+    # Text goes on after the object unless it also parses with something around it.
+    wrapped = F.from_json(F.concat(F.lit('{"props":'), props, F.lit(',"end":1}')), _WRAPPED_PROPS, _STRICT_JSON)
+    listed = F.from_json(F.concat(F.lit("["), props, F.lit("]")), "array<string>", _STRICT_JSON)
+    is_one = F.coalesce((wrapped["end"] == 1) & (F.size(listed) == 1), F.lit(False))
+    is_object = is_one & F.json_object_keys(props).isNotNull()
+    parsed = wrapped["props"]
     fields = []
     for key, kind in PROPS_TYPES.items():
         value = parsed[key]

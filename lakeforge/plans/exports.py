@@ -14,6 +14,7 @@ from lakeforge.functions.parsing import us_date
 from lakeforge.plans.transactions import state_rows_and_customers
 from lakeforge.session import fresh_dir, unique_name
 from lakeforge.sinks import files
+from lakeforge.sinks.days import replace_days
 from lakeforge.sources.tables import TXN_COLUMNS, TXN_SCHEMA, read_table
 
 
@@ -75,7 +76,7 @@ def txn_partitioned_export(spark: SparkSession, data_dir: str, path: str | None
     (no type inference from directory names); filters on it prune directories.
     """
     out = path or fresh_dir(spark, "txns-by-category")
-    _txns(spark, data_dir).write.mode("errorifexists").partitionBy("category").parquet(out)
+    _txns(spark, data_dir).hint("rebalance", "category").write.mode("errorifexists").partitionBy("category").parquet(out)
     data_cols = [c for c in TXN_COLUMNS if c != "category"]
     schema = ", ".join(f"{c} {t}" for c, t in _txn_types().items() if c != "category") + ", category string"
     return spark.read.schema(schema).parquet(out).select(*data_cols, "category")
@@ -106,25 +107,13 @@ def txn_insert_into_table(spark: SparkSession, data_dir: str, name: str | None =
 def load_txn_days(spark: SparkSession, data_dir: str, target: str, days: list | None = None) -> None:
     """Replace whole business days (``txn_day``) of a day-partitioned transaction table.
 
-    ``days=None`` loads every day, unparsable dates included as the NULL day.
-    Dynamic partition overwrite replaces only the days written, so finished
-    days are never rewritten by other days and a restarted day is replaced whole.
-    Rows are rebalanced by day before the write: adaptive execution keeps the
-    file count per day small and splits an unusually busy day over several tasks.
+    ``days=None`` loads every day, unparsable dates included as the NULL day. For
+    given days the scan filters on the date as written, which Parquet can use.
     """
-    t = _txns(spark, data_dir).withColumn("txn_day", us_date(F.col("txndate")))
-    if days is not None:
-        wanted = F.col("txn_day").isin([d for d in days if d is not None])
-        if None in days:
-            wanted = wanted | F.col("txn_day").isNull()
-        t = t.where(wanted)
-    (
-        t.hint("rebalance", "txn_day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("txn_day")
-        .parquet(target)
-    )
+    t = _txns(spark, data_dir)
+    if days is not None and None not in days:
+        t = t.where(F.col("txndate").isin([f"{d:%m-%d}-{d.year:04}" for d in days]))
+    replace_days(t.withColumn("txn_day", us_date(F.col("txndate"))), target, "txn_day", days)
 
 
 def read_txn_days(spark: SparkSession, target: str) -> DataFrame:

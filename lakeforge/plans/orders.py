@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.operators.relational import lookup_join
 from lakeforge.sources.tables import read_table
 
 
@@ -27,7 +26,7 @@ def nation_segment_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
     customer = read_table(spark, data_dir, "customer").select("c_custkey", "c_nationkey", "c_mktsegment")
     nation = read_table(spark, data_dir, "nation").select("n_nationkey", "n_name")
     with_customer = per_customer.join(customer, per_customer.o_custkey == customer.c_custkey, "left")
-    enriched = lookup_join(with_customer, nation, with_customer.c_nationkey == nation.n_nationkey, "left")
+    enriched = with_customer.join(nation, with_customer.c_nationkey == nation.n_nationkey, "left")
     return enriched.groupBy(F.upper("n_name").alias("nation"), F.col("c_mktsegment").alias("segment")).agg(
         F.max("last_order_date").alias("last_order_date"),
         F.sum("amount").cast("double").alias("total_amount"),

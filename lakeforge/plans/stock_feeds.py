@@ -2,9 +2,8 @@
 
 Every feed file starts with its own header line naming its ``~``-separated
 columns. Values are matched to columns by each file's header, never by
-position, by joining data lines to their file's header on the file path. The
-header side has one row per file and is much smaller than the data; Spark
-broadcasts it when its measured size allows and shuffles otherwise.
+position: one pass over the feed finds each file's header and layout, a second
+joins them to the data lines by path.
 
 Layouts seen in the feeds:
 
@@ -12,16 +11,16 @@ Layouts seen in the feeds:
 * B: ``stock~value~maxrate~minrate~dur_mth~incr``
 * C: the layout of A with ``incr`` written as ``neg``/``pos``
 * D: ``stock~value~incr~maxrate~ipo``
+
+Columns that no layout here names are carried along as text.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.functions.parsing import number_or_null, strict_integer
-from lakeforge.operators.unions import union_by_name, union_positional
+from lakeforge.functions.parsing import field, number_or_null, strict_integer
 from lakeforge.session import fresh_dir
 from lakeforge.sources.tables import read_table
 
@@ -31,40 +30,32 @@ HEADER_B = "stock~value~maxrate~minrate~dur_mth~incr"
 HEADER_D = "stock~value~incr~maxrate~ipo"
 DOUBLE_COLUMNS = ["value", "maxrate"]
 INT_COLUMNS = ["minrate", "dur_mth", "ipo"]
+# Columns that the stores add to those of the feed.
+STORE_COLUMNS = ["source_file", "batch"]
 
 
-def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stock_feed_lines")
+class StoreMismatchError(RuntimeError):
+    """The Parquet and the ORC store hold different rows."""
 
 
-def rows_by_header(lines: DataFrame) -> DataFrame:
-    """Data lines as text columns matched by their file's header.
-
-    Returns ``path``, ``header`` (the header text) and one text column per
-    known column name (NULL where the file lacks it or the field is empty).
-    """
-    headers = lines.where(F.col("line_no") == 1).select("path", F.col("line").alias("header"))
-    data = lines.where(F.col("line_no") > 1).select("path", F.split("line", "~", -1).alias("_v"))
-    joined = data.join(headers, "path").withColumn("_n", F.split("header", "~", -1))
-    cols = [
-        F.nullif(F.get(F.col("_v"), F.array_position(F.col("_n"), c).cast("int") - 1), F.lit("")).alias(c)
-        for c in STOCK_COLUMNS
-    ]
-    return joined.select("path", "header", *cols)
+def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stock_feed_lines")
 
 
 def numeric_incr(c: Column) -> Column:
     return number_or_null(c, "double", trim=False)
 
 
-def with_layout(rows: DataFrame) -> DataFrame:
-    """Tag each row with its file's layout (A, B, C or D; NULL for others).
+def file_layouts(lines: DataFrame) -> DataFrame:
+    """Per file: ``path``, ``header``, and ``layout`` (A, B, C or D; NULL for others).
 
-    A and C share a header; a file is C when any non-empty ``incr`` is not a
-    number. The per-file test is an aggregate by path, combined map-side.
+    A and C share a header; a file is C when any non-empty ``incr``, the third
+    field, is not a number.
     """
-    bad_incr = rows.groupBy("path").agg(
-        F.count_if(F.col("incr").isNotNull() & numeric_incr(F.col("incr")).isNull()).alias("_text_incr")
+    incr = field(F.split("line", "~", -1), HEADER_A.split("~").index("incr"))
+    text_incr = (F.col("line_no") > 1) & incr.isNotNull() & numeric_incr(incr).isNull()
+    files = lines.groupBy("path").agg(
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header"), F.count_if(text_incr).alias("_text_incr")
     )
     layout = (
         F.when((F.col("header") == HEADER_A) & (F.col("_text_incr") == 0), "A")
@@ -72,11 +63,28 @@ def with_layout(rows: DataFrame) -> DataFrame:
         .when(F.col("header") == HEADER_B, "B")
         .when(F.col("header") == HEADER_D, "D")
     )
-    return rows.join(bad_incr, "path").withColumn("layout", layout).drop("_text_incr")
+    return files.where(F.col("header").isNotNull()).select("path", "header", layout.alias("layout"))
+
+
+def value_of(name: str) -> Column:
+    """The value of a named column in a line's ``fields``, by its file's ``header``; empty text is NULL."""
+    place = F.array_position(F.split("header", "~", -1), name).cast("int")
+    return field(F.col("fields"), place - 1)
+
+
+def lines_with_layout(lines: DataFrame) -> DataFrame:
+    """Data lines as ``path``, ``header``, ``layout`` and their ``fields`` in the order of the line."""
+    data = lines.where(F.col("line_no") > 1).select("path", F.split("line", "~", -1).alias("fields"))
+    return data.join(file_layouts(lines), "path")
+
+
+def rows_by_header(lines: DataFrame) -> DataFrame:
+    """Data lines with their layout and one text column per known name (NULL where the file lacks it)."""
+    return lines_with_layout(lines).select("*", *[value_of(c).alias(c) for c in STOCK_COLUMNS])
 
 
 def typed(rows: DataFrame, columns: list[str], text_incr: bool) -> DataFrame:
-    """Columns typed by name: doubles, ints, and ``incr`` as text or double."""
+    """Columns typed by name: doubles, ints, and ``incr`` as text or double; others stay text."""
     out = []
     for c in columns:
         if c in DOUBLE_COLUMNS:
@@ -86,119 +94,101 @@ def typed(rows: DataFrame, columns: list[str], text_incr: bool) -> DataFrame:
         elif c == "incr":
             out.append((F.col(c) if text_incr else numeric_incr(F.col(c))).alias(c))
         else:
-            out.append(F.col(c))
+            out.append(F.col(f"`{c}`"))
     return rows.select(*out)
 
 
-def layout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_layout(rows_by_header(feed_lines(spark, data_dir)))
+def layout_rows(spark: SparkSession, data_dir: str, *layouts: str) -> DataFrame:
+    return rows_by_header(feed_lines(spark, data_dir)).where(F.col("layout").isin(*layouts))
 
 
 def stock_feed_union_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layouts A and B stacked by position; A is padded with an empty sixth value."""
-    rows = layout_rows(spark, data_dir)
-    a = rows.where(F.col("layout") == "A").select("stock", "value", "incr", "maxrate", "cat", F.lit("").alias("pad"))
-    b = rows.where(F.col("layout") == "B").select("stock", "value", "maxrate", "minrate", "dur_mth", "incr")
-    return union_positional(a, b)
+    first = [field(F.col("fields"), i).alias(c) for i, c in enumerate(HEADER_A.split("~"))]
+    pad = F.when(F.col("layout") == "A", "").otherwise(field(F.col("fields"), len(first)))
+    return layout_rows(spark, data_dir, "A", "B").select(*first, pad.alias("pad"))
 
 
 def stock_feed_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layouts A and B combined by column name, numeric columns typed."""
-    rows = layout_rows(spark, data_dir)
-    a = typed(rows.where(F.col("layout") == "A"), ["stock", "value", "incr", "maxrate", "cat"], text_incr=False)
-    b = typed(rows.where(F.col("layout") == "B"), ["stock", "value", "maxrate", "minrate", "dur_mth", "incr"], text_incr=False)
-    return union_by_name([a, b]).select("stock", "value", "incr", "maxrate", "cat", "minrate", "dur_mth")
+    return typed(layout_rows(spark, data_dir, "A", "B"), [c for c in STOCK_COLUMNS if c != "ipo"], text_incr=False)
 
 
 def stock_feed_union_widen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layouts C and B by name; ``incr`` is text on one side, so it is kept as text."""
-    rows = layout_rows(spark, data_dir)
-    c = typed(rows.where(F.col("layout") == "C"), ["stock", "value", "incr", "maxrate", "cat"], text_incr=True)
-    b = typed(rows.where(F.col("layout") == "B"), ["stock", "value", "maxrate", "minrate", "dur_mth", "incr"], text_incr=True)
-    return union_by_name([c, b]).select("stock", "value", "incr", "maxrate", "cat", "minrate", "dur_mth")
+    return typed(layout_rows(spark, data_dir, "C", "B"), [c for c in STOCK_COLUMNS if c != "ipo"], text_incr=True)
 
 
 def stock_feed_layout_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed file: its header, its layout (A, B, C, D or NULL) and its number of data lines."""
-    rows = layout_rows(spark, data_dir)
+    rows = rows_by_header(feed_lines(spark, data_dir))
     return rows.groupBy(F.col("path").alias("source_file"), "header", "layout").agg(
         F.count(F.lit(1)).alias("data_lines")
     )
 
 
-def batch_id(path: Column) -> Column:
-    """A partition-safe identifier of the source file of a batch."""
-    return F.regexp_replace(path, r"[^A-Za-z0-9_.-]", "_")
+def feed_columns(lines: DataFrame) -> list[str]:
+    """The known columns, then every other column that a header names, in order of name."""
+    headers = lines.where(F.col("line_no") == 1).select(F.explode(F.split("line", "~", -1)).alias("name"))
+    named = {r["name"] for r in headers.distinct().collect()}
+    return STOCK_COLUMNS + sorted(named - {"", *STOCK_COLUMNS})
 
 
-def append_hourly_batches(rows: DataFrame, store: str, fmt: str = "parquet") -> None:
+def append_hourly_batches(lines: DataFrame, store: str, fmt: str = "parquet") -> None:
     """Append one batch per feed file to a columnar store, all values kept as text.
 
-    Each layout is written with only its own columns, so the store holds
-    batches of different schemas that a merged-schema read reconciles. Batches
-    are partitions keyed by source file written with dynamic overwrite: a
-    batch rerun after a stop replaces its own partition and nothing else. The
-    distinct headers brought to the driver are the few feed layouts.
+    A batch is a partition named by a hash of the file's path, written with
+    dynamic overwrite: a file loaded again replaces its own batch and nothing
+    else. A later run may bring columns that earlier batches lack; a merged-schema
+    read reconciles them. A feed column named like one the store adds gets the
+    prefix ``feed_``.
     """
-    headers = [r["header"] for r in rows.select("header").distinct().collect()]
-    for header in sorted(headers):
-        cols = [c for c in header.split("~") if c in STOCK_COLUMNS]
-        part = rows.where(F.col("header") == header).select(
-            *cols, F.col("path").alias("source_file"), batch_id(F.col("path")).alias("batch")
-        )
-        (
-            part.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .format(fmt)
-            .save(store)
-        )
+    values = [value_of(c).alias(f"feed_{c}" if c in STORE_COLUMNS else c) for c in feed_columns(lines)]
+    file = [F.col("path").alias("source_file"), F.sha2("path", 256).alias("batch")]
+    batches = lines_with_layout(lines).select(*values, *file)
+    writer = batches.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("batch").format(fmt).save(store)
 
 
 def read_store(spark: SparkSession, store: str, fmt: str = "parquet") -> DataFrame:
     """Read every batch of a store as one table whose schema is the union of all batches."""
-    return spark.read.option("mergeSchema", True).format(fmt).load(store)
+    return spark.read.option("mergeSchema", True).format(fmt).load(store).drop("batch")
 
 
 def migrate_hourly(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Convert every feed file into Parquet and ORC stores, one batch per file.
-
-    The header-matched rows feed several writes (one per layout and format), so
-    they are kept for the duration of the job instead of being rebuilt each
-    time; lost blocks are recomputed from their lineage.
-    """
-    rows = rows_by_header(feed_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        append_hourly_batches(rows, f"{out_dir}/parquet", "parquet")
-        append_hourly_batches(rows, f"{out_dir}/orc", "orc")
-    finally:
-        rows.unpersist()
-
-
-def as_text_columns(store: DataFrame) -> DataFrame:
-    present = set(store.columns)
-    return store.select(
-        *[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in STOCK_COLUMNS], "source_file"
-    )
+    """Convert every feed file into Parquet and ORC stores, one batch per file."""
+    lines = feed_lines(spark, data_dir)
+    append_hourly_batches(lines, f"{out_dir}/parquet", "parquet")
+    append_hourly_batches(lines, f"{out_dir}/orc", "orc")
 
 
 def stock_hourly_migrate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The Parquet store read back after every hourly file is appended."""
     out = out_dir or fresh_dir(spark, "stock-store")
     migrate_hourly(spark, data_dir, out)
-    return as_text_columns(read_store(spark, f"{out}/parquet"))
+    return read_store(spark, f"{out}/parquet")
 
 
 def evolve_types(store: DataFrame) -> DataFrame:
-    """The merged store with numeric columns typed by name; ``incr`` stays text."""
-    return typed(as_text_columns(store), STOCK_COLUMNS, text_incr=True)
+    """The merged store with numeric columns typed by name; ``incr`` and columns without a known type stay text."""
+    others = [c for c in store.columns if c not in (*STOCK_COLUMNS, "source_file")]
+    return typed(store, STOCK_COLUMNS + others, text_incr=True)
+
+
+def _digest(rows: DataFrame) -> tuple:
+    """Row count and an order-free sum of row hashes."""
+    hashes = F.xxhash64(*[F.coalesce(f"`{c}`", F.lit("\0")) for c in sorted(rows.columns)])
+    return tuple(rows.agg(F.count("*"), F.sum(hashes.cast("decimal(38,0)"))).first())
 
 
 def stock_daily_evolve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All hourly batches as one table with reconciled types (Parquet store)."""
+    """All hourly batches as one table with reconciled types, once both stores are found to hold the same rows."""
     out = out_dir or fresh_dir(spark, "stock-store")
     migrate_hourly(spark, data_dir, out)
-    return evolve_types(read_store(spark, f"{out}/parquet"))
+    stored = read_store(spark, f"{out}/parquet")
+    if _digest(stored) != _digest(read_store(spark, f"{out}/orc", "orc")):
+        raise StoreMismatchError(f"the Parquet and ORC stores under {out} differ")
+    return evolve_types(stored)
 
 
 _ROWS_SQL = """

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.parsing import money, us_date
-from lakeforge.operators.merge import merge_latest
+from lakeforge.operators.merge import merge_latest, read_merged
 from lakeforge.plans.stock_feeds import STOCK_COLUMNS
 from lakeforge.session import session_conf
 from lakeforge.sources import customer_feed as feed
@@ -63,7 +63,7 @@ def running_state_totals(
     ).agg(F.count(F.lit(1)).alias("txn_count"), F.sum(money(F.col("amount"))).cast("decimal(38,2)").alias("total_amount"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, target, batch.withColumn(BATCH_COL, F.lit(batch_id)), ["state", "txn_day"], BATCH_COL, 8)
+        merge_latest(batch.sparkSession, target, batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), ["state", "txn_day"], BATCH_COL)
 
     with session_conf(spark, spark__sql__shuffle__partitions=str(state_partitions)):
         q = (
@@ -71,8 +71,8 @@ def running_state_totals(
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         )
     _run(q)
-    schema = "state string, txn_day date, txn_count bigint, total_amount decimal(38,2)"
-    return read_parquet_or_empty(spark, target, schema)
+    schema = f"state string, txn_day date, txn_count bigint, total_amount decimal(38,2), {BATCH_COL} bigint"
+    return read_merged(spark, target, ["state", "txn_day"], BATCH_COL, schema).drop(BATCH_COL)
 
 
 def dedup_stream(
@@ -97,16 +97,16 @@ def dedup_stream(
     return read_parquet_or_empty(spark, target, TXN_SCHEMA)
 
 
-def upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str, buckets: int | None = None) -> DataFrame:
+def upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
     """Merge every micro-batch into a table holding the latest version of each transaction."""
     rows = transaction_stream(spark, source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, target, batch, ["txnno"], "load_ts", buckets)
+        merge_latest(batch.sparkSession, target, batch, ["txnno"], "load_ts")
 
     q = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
-    return read_parquet_or_empty(spark, target, TXN_SCHEMA)
+    return read_merged(spark, target, ["txnno"], "load_ts", TXN_SCHEMA)
 
 
 def header_matched_rows(files: DataFrame, root: str) -> DataFrame:

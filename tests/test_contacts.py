@@ -108,6 +108,19 @@ def test_props_upsert(spark):
     assert out[4]["p"] == {"source": "crm", "tier": "member"}
 
 
+@pytest.mark.parametrize("text", ['{"tier":"gold"} x', '{"tier":"a"} {"tier":"b"}', "{'tier':'a'}", '{"tier":NaN}', "5", "null", '[{"tier":"a"}]', "", '{"a":1},{"b":2}', '{}, "end":1} x'])
+def test_text_that_is_not_one_object_is_corrupt(spark, text):
+    # Property texts made up for the test.
+    df = spark.createDataFrame([(1, text)], "profile_id long, props string")
+    assert tuple(ct.typed_properties(df).first()) == (1, None, None, None, None, text)
+    assert df.select(ct.props_map(F.col("props"))).first()[0] == {}
+
+
+def test_numbers_keep_their_text(spark):
+    df = spark.createDataFrame([('{"a": 1.10, "b": 1e3, "c": true, "d": {"x": 1.5}}',)], "props string")
+    assert df.select(ct.props_map(F.col("props"))).first()[0] == {"a": "1.10", "b": "1e3", "c": "true", "d": '{"x": 1.5}'}
+
+
 def test_languages_explode(spark, small_dir):
     res = ct.profile_languages_explode(spark, small_dir)
     total = spark.read.parquet(f"{small_dir}/contact_profiles.parquet").selectExpr(

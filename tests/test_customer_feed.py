@@ -103,8 +103,9 @@ def test_cleanse_splits_every_line(spark, small_dir, tmp_path):
 
 
 def test_not_null_strict_mode_raises(spark, small_dir):
-    with pytest.raises(cf.RequiredColumnError, match="id"):
+    with pytest.raises(cf.RequiredColumnError, match="id") as caught:
         cf.cust_feed_not_null_check(spark, small_dir, strict=True)
+    assert_same_bag(caught.value.report, small_dir, cf.CUST_FEED_NOT_NULL_CHECK_SQL)
 
 
 def test_any_row_per_id_keeps_whole_rows(spark, small_dir):

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lakeforge.operators.merge import read_merged
+from lakeforge.operators.merge import compact, merge_latest, read_merged
 from lakeforge.plans import customers as cu
 from lakeforge.sinks.files import JsonSeparatorError
 from tests.compare import assert_same_bag, spark_rows
@@ -44,17 +44,30 @@ def test_day_reload_keeps_other_days(spark, small_dir, tmp_path):
     assert cu.read_day_partitioned(spark, target).count() == spark.read.parquet(f"{small_dir}/cust_updates.parquet").count()
 
 
+def files_of(folder) -> set[str]:
+    return set(glob.glob(f"{folder}/**/*.parquet", recursive=True))
+
+
 def test_master_day_by_day_equals_batch_and_replay(spark, small_dir, tmp_path):
     updates = spark.read.parquet(f"{small_dir}/cust_updates.parquet")
     days = sorted(r[0] for r in updates.select("upddt").distinct().collect())[:6]
     part = updates.where(F.col("upddt").isin(days))
     one_by_one, batch = str(tmp_path / "m1"), str(tmp_path / "m2")
     for d in days:
-        cu.apply_changes(spark, one_by_one, part.where(F.col("upddt") == d), buckets=4)
-    cu.apply_changes(spark, one_by_one, part.where(F.col("upddt") == days[2]), buckets=4)  # replay
-    cu.apply_changes(spark, batch, part, buckets=4)
-    assert spark_rows(read_merged(spark, one_by_one)) == spark_rows(read_merged(spark, batch))
-    assert read_merged(spark, batch).select("custid").distinct().count() == read_merged(spark, batch).count()
+        cu.apply_changes(spark, one_by_one, part.where(F.col("upddt") == d))
+    cu.apply_changes(spark, batch, part)
+    current = spark_rows(cu.read_master(spark, batch))
+    assert spark_rows(cu.read_master(spark, one_by_one)) == current
+    assert len({r[0] for r in current}) == len(current)
+    before = files_of(one_by_one)
+    for changes in (part.where(F.col("upddt") == days[2]), part):
+        cu.apply_changes(spark, one_by_one, changes)
+    assert files_of(one_by_one) == before  # a replay writes nothing
+    compacted = str(tmp_path / "m3")
+    compact(spark, one_by_one, compacted, ["custid"], "upddt", updates.schema)
+    assert spark_rows(cu.read_master(spark, compacted)) == current
+    cu.apply_changes(spark, compacted, part)
+    assert spark.read.parquet(compacted).count() == len(current)
 
 
 def test_json_separator_guard(spark, small_dir, tmp_path):
@@ -94,30 +107,31 @@ def test_summary_rerun_replaces(spark, small_dir, tmp_path):
     assert all(spark.table(t).count() == n for t in tables.values())
 
 
-def test_master_merge_leaves_untouched_buckets(spark, small_dir, tmp_path):
-    import os
+def test_merge_appends_only_newer_rows(spark, tmp_path):
+    # Versions made up for the test, with a NULL key and a NULL order.
+    master, schema = str(tmp_path / "m"), "k int, at int, v string"
+
+    def merge(*rows):
+        merge_latest(spark, master, spark.createDataFrame(rows, schema), ["k"], "at")
+        return sorted((tuple(r) for r in read_merged(spark, master, ["k"], "at", schema).collect()), key=str)
 
-    from lakeforge.operators.merge import BUCKET_COL
+    assert merge((1, 1, "a"), (2, None, "b"), (None, 1, "c")) == [(1, 1, "a"), (2, None, "b"), (None, 1, "c")]
+    before = files_of(master)
+    assert merge((1, 0, "old"), (1, 2, "new"), (2, 1, "e"), (None, 1, "c")) == [(1, 2, "new"), (2, 1, "e"), (None, 1, "c")]
+    assert before < files_of(master)
+    assert spark.read.parquet(master).count() == 5
 
+
+def test_an_emptied_day_reads_back_empty(spark, small_dir, tmp_path):
+    target, source = str(tmp_path / "days"), tmp_path / "source"
+    cu.load_change_days(spark, small_dir, target)
     updates = spark.read.parquet(f"{small_dir}/cust_updates.parquet")
-    master = str(tmp_path / "master")
-    cu.apply_changes(spark, master, updates, buckets=16)
-    before = {d: sorted(os.listdir(os.path.join(master, d))) for d in os.listdir(master) if d.startswith(BUCKET_COL)}
-    one = updates.orderBy("custid", "upddt").limit(1)
-    cu.apply_changes(spark, master, one)
-    after = {d: sorted(os.listdir(os.path.join(master, d))) for d in os.listdir(master) if d.startswith(BUCKET_COL)}
-    changed = [d for d in before if before[d] != after[d]]
-    assert len(changed) == 1
-
-
-def test_day_extract_filtered_at_source(spark, small_dir):
-    import datetime
-
-    src = spark.read.parquet(f"{small_dir}/cust_updates.parquet").where(
-        F.col("upddt").isin([datetime.date(2026, 1, 2)])
-    )
-    plan = src._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [In(upddt" in plan or "PushedFilters: [IsNotNull(upddt), EqualTo(upddt" in plan
+    first, second = sorted(r[0] for r in updates.select("upddt").distinct().collect())[:2]
+    updates.where(F.col("upddt") > second).write.parquet(str(source / "cust_updates.parquet"))
+    left = cu.cust_daily_partition_load(spark, str(source), target, first)
+    assert {first, second} & {r[0] for r in left.select("upddt").distinct().collect()} == {second}
+    cu.load_change_days(spark, str(source), target)
+    assert spark_rows(cu.read_day_partitioned(spark, target)) == spark_rows(updates.where(F.col("upddt") > second))
 
 
 def test_bucketed_rows_of_one_customer_share_a_bucket(spark, small_dir):

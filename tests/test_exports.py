@@ -5,10 +5,14 @@ from __future__ import annotations
 import glob
 import gzip
 import os
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from lakeforge.functions.parsing import us_date
 from lakeforge.plans import exports as ex
+from lakeforge.sinks.days import replace_days
 from tests.compare import assert_same_bag
 
 CASES = [
@@ -65,7 +69,29 @@ def test_daily_reload_partitions(spark, tiny_dir, tmp_path):
     ex.load_txn_days(spark, tiny_dir, out)
     dirs = [d for d in os.listdir(out) if d.startswith("txn_day=")]
     assert "txn_day=__HIVE_DEFAULT_PARTITION__" in dirs
-    first = sorted(dirs)[0]
+    first = sorted(d for d in dirs if "HIVE" not in d)[0]
     before = sorted(os.listdir(os.path.join(out, first)))
     ex.load_txn_days(spark, tiny_dir, out, [None])
     assert sorted(os.listdir(os.path.join(out, first))) == before
+    assert_same_bag(ex.read_txn_days(spark, out), tiny_dir, ex.TXN_DAILY_RELOAD_SQL)
+
+
+def test_a_load_stopped_midway_is_repaired_by_a_rerun(spark, tiny_dir, tmp_path):
+    out = str(tmp_path / "d")
+    ex.load_txn_days(spark, tiny_dir, out)
+    rows = ex.read_txn_days(spark, out)
+    last = rows.agg(F.max("txn_day")).first()[0]
+    source = spark.read.parquet(f"{tiny_dir}/txns.parquet").withColumn("txn_day", us_date(F.col("txndate")))
+    top = source.where(F.col("txn_day") == last).agg(F.max("txnno")).first()[0]
+    fails = source.withColumn("city", F.when(F.col("txnno") == top, F.raise_error(F.lit("stopped"))).otherwise(F.col("city")))
+    with pytest.raises(Exception, match="stopped"):
+        replace_days(fails, out, "txn_day", [last])
+    ex.load_txn_days(spark, tiny_dir, out, [last])
+    assert_same_bag(ex.read_txn_days(spark, out), tiny_dir, ex.TXN_DAILY_RELOAD_SQL)
+
+
+def test_a_day_load_filters_the_scan(spark, tiny_dir, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ex, "replace_days", lambda rows, *_: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    ex.load_txn_days(spark, tiny_dir, str(tmp_path), [date(2026, 1, 2), date(2026, 1, 3)])
+    assert "PushedFilters: [In(txndate, [01-02-2026,01-03-2026])]" in plans[0]

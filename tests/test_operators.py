@@ -1,10 +1,8 @@
-"""Generic operators: unions that reconcile types, size-checked lookups, keep-latest."""
+"""Generic operators: unions that reconcile types, keep-latest."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from lakeforge.operators.relational import latest_per_key, lookup_join
+from lakeforge.operators.relational import latest_per_key
 from lakeforge.operators.unions import union_by_name, union_positional, union_sources
 
 
@@ -24,17 +22,6 @@ def test_union_positional_and_sources(spark):
     assert sorted(tuple(r) for r in tagged.collect()) == [("2", "b", "two"), ("a", "1", "one")]
 
 
-def test_lookup_broadcast_only_when_small(spark):
-    facts = spark.range(1000).withColumn("k", F.col("id") % 10)
-    small = spark.range(10).withColumnRenamed("id", "k")
-    plan = lookup_join(facts, small, "k", row_limit=100)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    with_limit = lookup_join(facts, small, "k", row_limit=5)
-    plan = with_limit._jdf.queryExecution().optimizedPlan().toString()
-    assert "BROADCAST" not in plan.upper().replace("BROADCASTHASHJOIN", "")
-    assert with_limit.count() == 1000
-
-
 def test_latest_per_key_with_copies(spark):
     # Versions made up for the test: a re-sent copy and a later correction.
     rows = [(1, 10, "a"), (1, 10, "a"), (1, 20, "b"), (2, 5, "c")]

@@ -37,7 +37,27 @@ def test_store_is_mergeable_and_rerun_safe(spark, small_dir, tmp_path):
     assert len([d for d in os.listdir(f"{out}/parquet") if d.startswith("batch=")]) == files
     before = pq.count()
     # Rerunning one file's batch replaces it and leaves the others alone.
-    rows = sf.rows_by_header(read_table(spark, small_dir, "stock_feed_lines"))
-    first = rows.select("path").orderBy("path").first()["path"]
-    sf.append_hourly_batches(rows.where(rows.path == first), f"{out}/parquet")
+    lines = read_table(spark, small_dir, "stock_feed_lines")
+    first = lines.select("path").orderBy("path").first()["path"]
+    sf.append_hourly_batches(lines.where(lines.path == first), f"{out}/parquet")
     assert sf.read_store(spark, f"{out}/parquet").count() == before
+
+
+def test_files_of_similar_paths_and_new_columns_are_kept(spark, tmp_path):
+    # Feed lines made up for the test: paths that differ in one sign, unknown columns, one named like a store column.
+    rows = [
+        ("f/a/x", 1, "stock~value"), ("f/a/x", 2, "AAA~1"),
+        ("f/a_x", 1, "stock~volume~batch~cat.no"), ("f/a_x", 2, "BBB~77~9~"), ("f/a_x", 3, "CCC"),
+    ]
+    lines = spark.createDataFrame(rows, "path string, line_no int, line string")
+    lines.write.parquet(str(tmp_path / "stock_feed_lines.parquet"))
+    got = sf.stock_daily_evolve(spark, str(tmp_path), str(tmp_path / "store"))
+    assert set(got.columns) == {*sf.STOCK_COLUMNS, "feed_batch", "cat.no", "volume"}
+    found = {(r["stock"], r["value"], r["volume"], r["feed_batch"]) for r in got.collect()}
+    assert found == {("AAA", 1.0, None, None), ("BBB", None, "77", "9"), ("CCC", None, None, None)}
+
+
+def test_unions_read_the_feed_twice_at_most(spark, small_dir):
+    for union in (sf.stock_feed_union_positional, sf.stock_feed_union_by_name, sf.stock_feed_union_widen):
+        plan = union(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") <= 2
