@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,8 @@ from lakeforge.llm.teams import labels_by_query, links_within, with_blocks
 from lakeforge.llm.words import ALPHANUMERIC, mix, pieces, powers, words_of
 
 MOST_BITS = 3
-HASH_PARTS = 1 << 20
+#: Size of the filter that picks the lines whose texts are compared: 2**26 bits, 8 MB.
+FILTER_BITS = 1 << 26
 #: 64 bits in five blocks. With at most three bits different, two blocks are equal.
 _EDGES = [0, 13, 26, 39, 52, 64]
 _PAIRS = list(combinations(range(5), 2))
@@ -90,16 +92,31 @@ def _near_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield linked(keys, values)
 
 
-def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Normalised text of the lines whose hashes stand in ``wanted``."""
-    for batch in batches:
-        wanted = batch.column("wanted")
-        for row, _, line, _, first, end, words in _lines(batch.column("text")):
-            line = line.view(np.int64)
-            held = np.flatnonzero(np.isin(line, wanted.take(pa.array(np.unique(row))).flatten().to_numpy()))
-            held = held[np.unique(line[held], return_index=True)[1]]
-            found = [b" ".join(words.data[words.starts[w] : words.ends[w]].tobytes() for w in range(first[k], end[k])).lower() for k in held]
-            yield pa.RecordBatch.from_arrays([pa.array(line[held]), pa.array(found, pa.binary())], ["node", "payload"])
+def _filter_of(wanted: DataFrame) -> np.ndarray:
+    """Bits set at ``node`` XOR ``place`` of every row, of a fixed size however many rows there are."""
+    bit = F.col("node").bitwiseXOR(F.col("place")).bitwiseAND(F.lit(FILTER_BITS - 1))
+    words = wanted.select(bit.alias("bit")).groupBy(F.expr("shiftright(bit, 6)").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits"))
+    found = words.toPandas()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return bits
+
+
+def _line_texts(bits: Broadcast):
+    """Normalised text of the lines that pass the filter, once a document."""
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column("place").to_numpy()
+            for row, _, line, _, first, end, words in _lines(batch.column("text")):
+                line, place = line.view(np.int64), places[row]
+                bit = (line ^ place) & (FILTER_BITS - 1)
+                held = np.flatnonzero(bits.value[bit >> 6] >> (bit & 63) & 1)
+                held = held[np.unique(np.stack([line[held], place[held]]), axis=1, return_index=True)[1]]
+                found = [b" ".join(words.data[words.starts[w] : words.ends[w]].tobytes() for w in range(first[k], end[k])).lower() for k in held]
+                yield pa.RecordBatch.from_arrays([pa.array(line[held]), pa.array(place[held]), pa.array(found, pa.binary())], ["node", "place", "payload"])
+
+    return texts
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -170,11 +187,12 @@ def fuzzy_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     several = placed.groupBy("component").count().where("count > 1").select("component")
     placed = stored(placed.join(several, "component"), "line-teams")
     teams = with_blocks(placed.select("node", "component"))
-    wanted = placed.groupBy("first.doc_id", "first.version").agg(F.collect_set("node").alias("wanted"))
-    # A set of hash parts with a fixed greatest size first keeps most other texts out of the join.
-    part = F.pmod(F.xxhash64("doc_id", "version"), F.lit(HASH_PARTS)).alias("part")
-    likely = docs.withColumn("part", part).join(F.broadcast(wanted.select(part).distinct()), "part", "left_semi")
-    found = likely.join(wanted, ["doc_id", "version"]).select("text", "wanted").mapInArrow(_wanted_lines, "node long, payload binary")
+    # Each line's text is taken from the first document that has it; the filter keeps other texts out of the join.
+    place = F.xxhash64("doc_id", "version").alias("place")
+    wanted = placed.select("node", "first.*").select("node", place)
+    bits = docs.sparkSession.sparkContext.broadcast(_filter_of(wanted))
+    texts = docs.select("text", place).mapInArrow(_line_texts(bits), "node long, place long, payload binary")
+    found = texts.join(wanted, ["node", "place"], "left_semi").drop("place")
     links = links_within(found.join(teams, "node"), teams, edit_matcher(percent))
     groups = connected_components(links).withColumnRenamed("node", "line")
     named = kinds.select("line", "first").join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
