@@ -179,13 +179,16 @@ def fuzzy_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lines = stored(docs.mapInArrow(_sketch, "doc_id long, version long, line_no long, line long, simhash long").distinct(), "lines")
     first = F.min(F.struct("doc_id", "version", "line_no")).alias("first")
     kinds = stored(lines.groupBy("line").agg(F.min("simhash").alias("simhash"), first), "line-kinds")
-    keys = [F.struct((F.col("simhash").bitwiseAND(F.lit(np.int64(np.uint64(m)).item()))).alias("bits"), F.lit(k).alias("pair")) for k, m in enumerate(_MASKS)]
-    keyed = kinds.select("simhash").distinct().select(F.explode(F.array(*keys)).alias("k"), "simhash").select(F.xxhash64("k.bits", "k.pair").alias("key"), "simhash")
-    near = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_near_hashes, "a long, b long")
+    # The key follows from the SimHash and the pair of blocks, so it is not sent along.
+    masks = F.array(*[F.lit(np.int64(np.uint64(m)).item()) for m in _MASKS])
+    key = F.xxhash64(F.get(masks, F.col("pair")).bitwiseAND(F.col("simhash")), "pair")
+    keyed = kinds.select("simhash").distinct().select("simhash", F.explode(F.sequence(F.lit(0), F.lit(len(_MASKS) - 1))).alias("pair"))
+    near = keyed.repartition(key).select(key.alias("key"), "simhash").sortWithinPartitions("key").mapInArrow(_near_hashes, "a long, b long")
     team = connected_components(near).withColumnRenamed("node", "simhash")
-    placed = kinds.join(team, "simhash", "left").select(F.col("line").alias("node"), F.coalesce("component", "simhash").alias("component"), "first")
-    several = placed.groupBy("component").count().where("count > 1").select("component")
-    placed = stored(placed.join(several, "component"), "line-teams")
+    hashes = kinds.groupBy("simhash").count().join(team, "simhash", "left").withColumn("component", F.coalesce("component", "simhash"))
+    several = hashes.groupBy("component").agg(F.sum("count").alias("lines")).where("lines > 1").select("component")
+    several = stored(hashes.join(several, "component").select("simhash", "component"), "hash-teams")
+    placed = stored(kinds.join(several, "simhash").select(F.col("line").alias("node"), "component", "first"), "line-teams")
     teams = with_blocks(placed.select("node", "component"))
     # Each line's text is taken from the first document that has it; the filter keeps other texts out of the join.
     place = F.xxhash64("doc_id", "version").alias("place")
@@ -195,9 +198,10 @@ def fuzzy_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     found = texts.join(wanted, ["node", "place"], "left_semi").drop("place")
     links = links_within(found.join(teams, "node"), teams, edit_matcher(percent))
     groups = connected_components(links).withColumnRenamed("node", "line")
-    named = kinds.select("line", "first").join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
-    heads = named.groupBy("component").agg(F.min("first").alias("head"))
-    named = named.join(heads, "component").select("line", "head")
+    grouped = kinds.select("line", "first").join(groups, "line")
+    heads = grouped.groupBy("component").agg(F.min("first").alias("head"))
+    heads = stored(grouped.join(heads, "component").select("line", "head"), "line-heads")
+    named = kinds.join(heads, "line", "left").select("line", F.coalesce("head", "first").alias("head"))
     place = F.struct("doc_id", "version", "line_no")
     marked = lines.join(named, "line").select("doc_id", "version", F.when(place != F.col("head"), F.col("line_no")).alias("drop"))
     marked = marked.groupBy("doc_id", "version").agg(F.count("*").alias("n_lines"), F.array_sort(F.collect_list("drop")).alias("repeats"))
