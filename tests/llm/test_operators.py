@@ -138,6 +138,17 @@ def test_chat_masks_cover_own_words(spark):
     assert "<|user name=ann|>\nhi" in views["bob"].text and "name=unknown" in views["bob"].text
 
 
+def test_chat_parts_join_to_the_whole_dialogue(spark):
+    # Made-up turns: bob is silent in the first parts, the system turn stands in the first only.
+    said = [("system", "be kind"), ("ann", "one"), ("cat", "two"), ("ann", "three"), ("bob", "four")]
+    turns = spark.createDataFrame([(1, k, *turn) for k, turn in enumerate(said)], "conv_id long, turn long, role string, text string")
+    whole = {r.speaker: r.text for r in chat.perspectives(turns).collect()}
+    parts = sorted(chat.perspectives(turns, 2).collect(), key=lambda r: r.part)
+    assert len(parts) == 9 and all(r.text.startswith("<|system|>\nbe kind") for r in parts)
+    assert {s: "".join(r.text[r.repeated :] for r in parts if r.speaker == s) for s in whole} == whole
+    assert [r.text[s.start : s.end] for r in parts if r.speaker == "bob" for s in r.learn] == ["four<|end|>"]
+
+
 def test_neural_probabilities_sum_to_one():
     rng = np.random.default_rng(0)
     target = rng.integers(1, 30, 4000)
