@@ -54,7 +54,7 @@ class FuzzyLexicon:
                 if edits == 0:
                     for other in (node, *nodes[node].values()):  # an extra or another letter
                         after.setdefault(other, 1)
-            return close(after)
+            return frozenset({(-1, 0)}) if -1 in after else close(after)
 
         start = close({0: 0})
         number, queue, table = {frozenset(): 0, start: 1}, [frozenset(), start], []

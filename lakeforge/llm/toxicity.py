@@ -80,8 +80,9 @@ def learn_terms(sample: DataFrame) -> list[str]:
 
     A term must stand in several toxic documents, and its evidence comes from
     the different words before it: copies of one text repeat these and add none.
-    A beginning counts only where it stands for several words, and a word that
-    it covers is left out.
+    A beginning counts only where it stands for several words. The words that it
+    covers come after all terms: the beginning finds them as they are, they find
+    their misspellings.
     """
     # Like the matching: A-Z in lower case, everything but digits, letters and non-ASCII characters separates.
     lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -110,7 +111,12 @@ def learn_terms(sample: DataFrame) -> list[str]:
         if not covered and not one_word:
             terms.append(term)
     heads = [t[:-1] for t in terms if t.endswith("*")]
-    return [t for t in terms if not any(t.startswith(h) and t != h + "*" for h in heads)][:MOST_TERMS]
+    terms = [t for t in terms if not any(t.startswith(h) and t != h + "*" for h in heads)][:MOST_TERMS]
+    covered = F.lit(False)
+    for n in (4, 5, 6, 7):
+        covered |= F.substring("term", 1, n).isin([t[:-1] for t in terms if t.endswith("*") and len(t) == n + 1])
+    words = counts.where(covered & ~F.col("term").endswith("*") & (evidence > 0)).orderBy("term").select("term")
+    return terms + [r.term for r in words.collect()]
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, prior: float) -> np.ndarray:

@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,6 +179,20 @@ def test_toxicity_learns_terms_and_misspellings(spark):
     assert score[900] < 0.3 and score[902] < 0.3 and score[901] > score[902]
 
 
+def test_misspelled_inflections_are_toxic(spark):
+    rng = random.Random(3)
+    words, forms = [f"w{k}" for k in range(400)], ["nastily", "nastiest", "nastiness", "nastier"]
+    rows = [(k, " ".join([*rng.sample(words, 12), *([forms[k // 4 % 4]] if k % 4 == 0 else [])] + rng.sample(words, 5))) for k in range(400)]
+    docs = _documents(spark, rows)
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(400)], "doc_id long, toxic int")
+    terms = toxicity.learn_terms(docs.join(labels, "doc_id"))
+    assert any(t.endswith("*") for t in terms)
+    lexicon = levenshtein.FuzzyLexicon(terms)
+    # The misspelling is made up for the test.
+    found = toxicity.hit_features(pa.array(["w1 nxstiness w2", "w1 nastiness", "w1 w2 w3"]), lexicon)
+    assert found[0, 1] > 0 and found[1, 0] > 0 and not found[2].any()
+
+
 def test_empty_tables(spark):
     docs = _documents(spark, [])
     assert minhash.near_duplicates(docs).count() == 0
