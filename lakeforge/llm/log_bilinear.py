@@ -52,41 +52,61 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in columns], ["word", "shape", "n"])
 
 
-def train_nce(before: np.ndarray, target: np.ndarray, counts: np.ndarray, epochs: int = 3, batch: int = 2048, noise: int = 128) -> tuple[np.ndarray, ...]:
+def _sums_by(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Sum of the vectors in ``values`` for each of ``n`` row numbers."""
+    width = values.shape[1]
+    return np.bincount((rows[:, None] * width + np.arange(width)).ravel(), values.ravel(), n * width).reshape(n, width)
+
+
+def _start(counts: np.ndarray) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
+    """Untrained parameters, and the squared gradients seen so far."""
+    rng = np.random.default_rng(3)
+    share = (counts + 0.5) / (counts + 0.5).sum()
+    p = {"r": rng.normal(0, 0.1, (len(counts), WIDTH)), "q": rng.normal(0, 0.1, (len(counts), WIDTH)), "c": np.stack([np.eye(WIDTH), np.eye(WIDTH) / 2]), "b": np.log(share)}
+    return p, {k: np.full_like(v, 1e-3) for k, v in p.items()}
+
+
+def _train(p: dict[str, np.ndarray], seen: dict[str, np.ndarray], before: np.ndarray, target: np.ndarray, counts: np.ndarray, rng: np.random.Generator, batch: int = 2048, noise: int = 128) -> None:
+    """One pass of noise-contrastive estimation, which changes ``p`` and ``seen``."""
+    n = len(counts)
+    share = (counts + 0.5) / (counts + 0.5).sum()
+    shift = np.log(noise * share).astype(p["b"].dtype)
+    for rows in np.array_split(rng.permutation(len(target)), max(1, len(target) // batch)):
+        if not len(rows):
+            continue
+        near, far, true = before[rows, 0], before[rows, 1], target[rows]
+        other = rng.choice(n, noise, p=share)
+        made = p["r"][near] @ p["c"][0] + p["r"][far] @ p["c"][1]
+        is_true = sigmoid((made * p["q"][true]).sum(1) + p["b"][true] - shift[true]) - 1
+        is_noise = sigmoid(made @ p["q"][other].T + p["b"][other] - shift[other])
+        back = is_true[:, None] * p["q"][true] + is_noise @ p["q"][other]
+        g = {
+            "r": _sums_by(near, back @ p["c"][0].T, n) + _sums_by(far, back @ p["c"][1].T, n),
+            "q": _sums_by(true, is_true[:, None] * made, n) + _sums_by(other, is_noise.T @ made, n),
+            "c": np.stack([p["r"][near].T @ back, p["r"][far].T @ back]),
+            "b": np.bincount(true, is_true, n) + np.bincount(other, is_noise.sum(0), n),
+        }
+        for k in p:
+            grad = (g[k] / len(rows)).astype(p[k].dtype)
+            seen[k] += grad**2
+            p[k] -= 0.1 * grad / np.sqrt(seen[k])
+
+
+def _vectors(p: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+    return p["r"] @ p["c"][0], p["r"] @ p["c"][1], p["q"], p["b"]
+
+
+def train_nce(before: np.ndarray, target: np.ndarray, counts: np.ndarray, epochs: int = 3) -> tuple[np.ndarray, ...]:
     """Fit the model by noise-contrastive estimation.
 
     ``before`` has two symbols per row, the nearer one first. Each batch tells
     its true symbols from shared samples of the unigram distribution. Returns
     the symbols' vectors as context at either distance, as target, and biases.
     """
-    rng = np.random.default_rng(3)
-    share = (counts + 0.5) / (counts + 0.5).sum()
-    p = {"r": rng.normal(0, 0.1, (len(counts), WIDTH)), "q": rng.normal(0, 0.1, (len(counts), WIDTH)), "c": np.stack([np.eye(WIDTH), np.eye(WIDTH) / 2]), "b": np.log(share)}
-    seen = {k: np.full_like(v, 1e-3) for k, v in p.items()}
-    shift = np.log(noise * share)
+    (p, seen), rng = _start(counts), np.random.default_rng(3)
     for _ in range(epochs):
-        for rows in np.array_split(rng.permutation(len(target)), max(1, len(target) // batch)):
-            if not len(rows):
-                continue
-            near, far, true = before[rows, 0], before[rows, 1], target[rows]
-            other = rng.choice(len(share), noise, p=share)
-            made = p["r"][near] @ p["c"][0] + p["r"][far] @ p["c"][1]
-            is_true = sigmoid((made * p["q"][true]).sum(1) + p["b"][true] - shift[true]) - 1
-            is_noise = sigmoid(made @ p["q"][other].T + p["b"][other] - shift[other])
-            back = is_true[:, None] * p["q"][true] + is_noise @ p["q"][other]
-            g = {k: np.zeros_like(v) for k, v in p.items()}
-            np.add.at(g["q"], true, is_true[:, None] * made)
-            np.add.at(g["q"], other, is_noise.T @ made)
-            np.add.at(g["b"], true, is_true)
-            np.add.at(g["b"], other, is_noise.sum(0))
-            np.add.at(g["r"], near, back @ p["c"][0].T)
-            np.add.at(g["r"], far, back @ p["c"][1].T)
-            g["c"][:] = p["r"][near].T @ back, p["r"][far].T @ back
-            for k in p:
-                grad = g[k] / len(rows)
-                seen[k] += grad**2
-                p[k] -= 0.1 * grad / np.sqrt(seen[k])
-    return p["r"] @ p["c"][0], p["r"] @ p["c"][1], p["q"], p["b"]
+        _train(p, seen, before, target, counts, rng)
+    return _vectors(p)
 
 
 @dataclass
@@ -143,6 +163,24 @@ def _symbol_lists(model: Model):
     return convert
 
 
+def _trainer(model: Model, p: dict[str, np.ndarray], seen: dict[str, np.ndarray], counts: np.ndarray):
+    """Train on all texts of a partition, from common parameters on; gives its tokens and its parameters."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, squares = ({k: v.astype(np.float32) for k, v in x.items()} for x in (p, seen))
+        rng, n = np.random.default_rng(5), 0
+        for batch in batches:
+            texts = batch.column("text")
+            for a, b in pieces(texts):
+                symbols, starts, _, _ = model.tokens(words_of(texts.slice(a, b - a), BETWEEN_SPACES))
+                _train(own, squares, contexts(symbols, starts), symbols, counts, rng)
+                n += len(symbols)
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array([n]), *(pa.array([v.tobytes()]) for v in own.values())], ["n", *own])
+
+    return train
+
+
 def _sums(words: Words, values: np.ndarray) -> np.ndarray:
     """Sum of a value per word over each text."""
     return np.diff(np.concatenate([[0.0], np.cumsum(values)])[words.bounds])
@@ -183,8 +221,8 @@ def log_probabilities(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability under add-one unigram counts) and
     ``score`` (under the neural model). Both give all unseen words together the
-    place of one word. All training texts are counted; the neural part learns
-    from about ``SAMPLE_DOCUMENTS`` of them.
+    place of one word. All training texts are counted, and the neural part learns
+    from all of them; about ``SAMPLE_DOCUMENTS`` give it a common start.
 
     Counts of the ``DICTIONARY_WORDS`` commonest words go to all tasks. The
     counts of other words meet the texts in a join.
@@ -208,7 +246,18 @@ def log_probabilities(docs: DataFrame, training: DataFrame) -> DataFrame:
     target = np.concatenate(rows) if rows else np.empty(0, np.int64)
     starts = np.cumsum([0, *map(len, rows)])[:-1]
     before = contexts(target, starts) if len(target) else np.empty((0, 2), np.int64)
-    model.vectors = train_nce(before, target, np.bincount(target, minlength=SYMBOLS))
+    frequency = np.bincount(target, minlength=SYMBOLS)
+    (p, seen), rng = _start(frequency), np.random.default_rng(3)
+    for _ in range(3):
+        _train(p, seen, before, target, frequency, rng)
+    # From there, every partition trains on all its texts, and the results are averaged by their tokens.
+    trained = stored(training.select("text").mapInArrow(_trainer(model, p, seen, frequency), "n long, r binary, q binary, c binary, b binary"), "trained")
+    tokens, sums = 0, {k: np.zeros_like(v) for k, v in p.items()}
+    for row in trained.toLocalIterator():
+        tokens += row.n
+        for k in p:
+            sums[k] += row.n * np.frombuffer(row[k], np.float32).reshape(p[k].shape)
+    model.vectors = _vectors({k: v / tokens for k, v in sums.items()} if tokens else p)
 
     result = "struct<n_tokens:long,found:long,log_counts:double,score:double,rare:array<long>>"
     scored = docs.select("doc_id", F.arrow_udf(_scorer(model), result).asNondeterministic()("text").alias("s"))

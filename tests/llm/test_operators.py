@@ -159,6 +159,14 @@ def test_neural_probabilities_sum_to_one():
     assert np.exp(near[3] + far[7] - total[3, 7]).sum() == pytest.approx(1)
 
 
+def test_neural_part_learns_from_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(log_bilinear, "SAMPLE_DOCUMENTS", 1)
+    order = [f"{a}{b}" for a in "bcdfg" for b in "klmn"]
+    docs = _documents(spark, [(k, " ".join(order[(k + i) % 20] for i in range(400))) for k in range(400)]).coalesce(2)
+    learned = log_bilinear.log_probabilities(docs.where("doc_id < 5"), docs).collect()
+    assert all(r.score / r.n_tokens > -0.6 for r in learned)  # each word follows from the one before
+
+
 def test_models_learn_from_held_out_truth(spark):
     rng = random.Random(1)
     make = {"aa": "the and with from", "bb": "der und mit von", "cc": "les avec pour dans"}
