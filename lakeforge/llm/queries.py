@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.llm.alignment import aligned_tokens
 from lakeforge.llm.chat import perspectives
 from lakeforge.llm.decontaminate import find_leaks
 from lakeforge.llm.language import language_predictor
@@ -12,10 +15,12 @@ from lakeforge.llm.lines import fuzzy_lines
 from lakeforge.llm.log_bilinear import log_probabilities
 from lakeforge.llm.minhash import near_duplicates
 from lakeforge.llm.mixing import mixed, token_count
+from lakeforge.llm.packing import packed
 from lakeforge.llm.sharding import assign_shards, first_map, slot_loads, slot_of
 from lakeforge.llm.tables import stored
 from lakeforge.llm.toxicity import toxicity_scorer
 from lakeforge.llm.vectors import near_duplicate_vectors
+from lakeforge.llm.whitening import whitened
 
 SHARDS = 40
 MIX_WEIGHTS = {"lang": {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}}
@@ -104,3 +109,25 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fuzzy_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines of each document that repeat an earlier line of the corpus, exactly or nearly."""
     return fuzzy_lines(_table(spark, sf_dir, "documents"))
+
+
+def _tokenizer_file(name: str) -> bytes:
+    """A file of the folder that the environment variable ``TOKENIZER_DIR`` names, read once for all executors."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer match on every document, to move token data between models."""
+    return aligned_tokens(_table(spark, sf_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in training sequences of 2048 tokens, each with the corpus's mixture of sources."""
+    return packed(_table(spark, sf_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"), end=1)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The embeddings along their 32 strongest components, with unit variance."""
+    found = whitened(_table(spark, sf_dir, "embeddings"), "vec_id", "embedding")
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
