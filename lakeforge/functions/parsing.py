@@ -20,6 +20,9 @@ INTEGER_TEXT = r"^-?[0-9]+\z"
 # Decimal-number text: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_TEXT = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
+# Plain number text: optional leading minus, digits, optionally a point and digits.
+PLAIN_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+
 US_DATE_FORMAT = "MM-dd-yyyy"
 
 
@@ -87,3 +90,13 @@ def split_lines(text: Column) -> Column:
     return F.when(text == "", F.array().cast("array<string>")).otherwise(
         F.split(body, r"\r\n|\r|\n", -1)
     )
+
+
+def narrowest_type(c: Column) -> Column:
+    """Aggregate: the type that holds all texts of a column, ``int``, ``double`` or ``string``; no text gives ``string``."""
+    return (
+        F.when(F.count(c) == 0, "string")
+        .when(F.count_if(~is_integer_text(c)) == 0, "int")
+        .when(F.count_if(~c.rlike(PLAIN_NUMBER_TEXT)) == 0, "double")
+        .otherwise("string")
+    )

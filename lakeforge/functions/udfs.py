@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType
 
 SQL_UPPER_NAME = "upper_text"
 PY_UPPER_NAME = "upper_text_py"
+AGE_GROUP_NAME = "age_group"
 
 
 def register_sql_upper(spark: SparkSession, name: str = SQL_UPPER_NAME) -> str:
@@ -26,6 +27,13 @@ def register_sql_upper(spark: SparkSession, name: str = SQL_UPPER_NAME) -> str:
     return name
 
 
+def register_age_group(spark: SparkSession, name: str = AGE_GROUP_NAME) -> str:
+    """Register ``name(age)`` as a session SQL function: 'childrens' below 13, 'teen' to 18, else 'adults'; returns the name."""
+    body = "CASE WHEN age < 13 THEN 'childrens' WHEN age <= 18 THEN 'teen' WHEN age > 18 THEN 'adults' END"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(age INT) RETURNS STRING RETURN {body}")
+    return name
+
+
 @F.pandas_udf(StringType())
 def upper_text_vectorised(s: pd.Series) -> pd.Series:
     """Upper-case a batch of strings; NULL stays NULL."""

@@ -140,10 +140,16 @@ def append_hourly_batches(lines: DataFrame, store: str, fmt: str = "parquet") ->
     A batch is a partition named by a hash of the file's path, written with
     dynamic overwrite: a file loaded again replaces its own batch and nothing
     else. A later run may bring columns that earlier batches lack; a merged-schema
-    read reconciles them. A feed column named like one the store adds gets the
-    prefix ``feed_``.
+    read reconciles them. A feed column gets the prefix ``feed_`` when the store
+    has its name already, in whatever case.
     """
-    values = [value_of(c).alias(f"feed_{c}" if c in STORE_COLUMNS else c) for c in feed_columns(lines)]
+    values, taken = [], set(STORE_COLUMNS)
+    for c in feed_columns(lines):
+        name = c
+        while name.lower() in taken:
+            name = f"feed_{name}"
+        taken.add(name.lower())
+        values.append(value_of(c).alias(name))
     file = [F.col("path").alias("source_file"), F.sha2("path", 256).alias("batch")]
     batches = lines_with_layout(lines).select(*values, *file)
     writer = batches.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -181,14 +187,19 @@ def _digest(rows: DataFrame) -> tuple:
     return tuple(rows.agg(F.count("*"), F.sum(hashes.cast("decimal(38,0)"))).first())
 
 
+def check_stores(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The Parquet store as one table, once both stores are found to hold the same rows."""
+    stored = read_store(spark, f"{out_dir}/parquet")
+    if _digest(stored) != _digest(read_store(spark, f"{out_dir}/orc", "orc")):
+        raise StoreMismatchError(f"the Parquet and ORC stores under {out_dir} differ")
+    return stored
+
+
 def stock_daily_evolve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All hourly batches as one table with reconciled types, once both stores are found to hold the same rows."""
     out = out_dir or fresh_dir(spark, "stock-store")
     migrate_hourly(spark, data_dir, out)
-    stored = read_store(spark, f"{out}/parquet")
-    if _digest(stored) != _digest(read_store(spark, f"{out}/orc", "orc")):
-        raise StoreMismatchError(f"the Parquet and ORC stores under {out} differ")
-    return evolve_types(stored)
+    return evolve_types(check_stores(spark, out))
 
 
 _ROWS_SQL = """

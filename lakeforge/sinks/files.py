@@ -7,6 +7,8 @@ separators that can occur inside a JSON record.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -89,3 +91,13 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
             raise
         return spark.createDataFrame([], schema)
     return df.select(*StructType.fromDDL(schema).fieldNames())
+
+
+def write_sorted(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Write Parquet files that are sorted over all files: each takes up where the one before ends.
+
+    Spark samples the keys and deals rows to files by range, so no task sorts
+    the whole table. The keys should tell rows apart; a value with very many
+    rows would otherwise stay in one file.
+    """
+    df.orderBy(*keys).write.mode("overwrite").parquet(path)
