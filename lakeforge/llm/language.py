@@ -23,12 +23,14 @@ _LETTER[128:] = np.arange(27, 155)
 
 
 def letter_triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash buckets of all runs of three bytes, and each text's bounds in them."""
+    """Hash buckets of all runs of three bytes, and each text's bounds in them. A text starts after a gap."""
     data, offsets = text_bytes(texts)
-    code = _LETTER[data]
-    triple = code.copy()
-    triple[1:] += code[:-1] * np.uint32(155)
-    triple[2:] += code[:-2] * np.uint32(155 * 155)
+    code, starts = _LETTER[data], offsets[:-1][np.diff(offsets) > 0]
+    triple, before = code.copy(), code
+    for factor in (155, 155 * 155):
+        before = np.append(np.zeros(min(1, len(code)), np.uint32), before[:-1])
+        before[starts] = 0
+        triple += before * np.uint32(factor)
     return (triple * np.uint32(0x9E3779B1)) >> np.uint32(20), offsets
 
 

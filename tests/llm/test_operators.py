@@ -207,3 +207,10 @@ def test_empty_tables(spark):
     assert lines.fuzzy_lines(docs).count() == 0
     assert log_bilinear.log_probabilities(docs, docs).count() == 0
     assert mixing.mixed(docs, ["team"], {}).count() == 0
+
+
+def test_language_profiles_do_not_depend_on_neighbours():
+    texts = ["und", "", "der", None, "a", "the cat", "ü", "und"]
+    one_by_one = np.vstack([language.profiles(pa.array([t], pa.string())) for t in texts])
+    assert (language.profiles(pa.array(texts)) == one_by_one).all()
+    assert (language.profiles(pa.array(texts[::-1])) == one_by_one[::-1]).all()
