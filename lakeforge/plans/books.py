@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeforge.functions.parsing import number_or_null
 from lakeforge.operators.layout import spread
 from lakeforge.sources.tables import read_table
 
@@ -49,7 +50,7 @@ def parse_books(elements: DataFrame, with_path: bool = False) -> DataFrame:
         author.alias("author"),
         x["title"].alias("title"),
         x["genre"].alias("genre"),
-        x["price"].try_cast("double").alias("price"),
+        number_or_null(x["price"]).alias("price"),
         F.when(x["publish_date"].rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(x["publish_date"], "yyyy-MM-dd")).alias(
             "publish_date"
         ),

@@ -76,10 +76,11 @@ def txn_partitioned_export(spark: SparkSession, data_dir: str, path: str | None
     (no type inference from directory names); filters on it prune directories.
     """
     out = path or fresh_dir(spark, "txns-by-category")
-    _txns(spark, data_dir).hint("rebalance", "category").write.mode("errorifexists").partitionBy("category").parquet(out)
+    rows = _txns(spark, data_dir).withColumn("category", files.folder_value(F.col("category")))
+    rows.hint("rebalance", "category").write.mode("errorifexists").partitionBy("category").parquet(out)
     data_cols = [c for c in TXN_COLUMNS if c != "category"]
     schema = ", ".join(f"{c} {t}" for c, t in _txn_types().items() if c != "category") + ", category string"
-    return spark.read.schema(schema).parquet(out).select(*data_cols, "category")
+    return spark.read.schema(schema).parquet(out).select(*data_cols, files.value_of_folder(F.col("category")).alias("category"))
 
 
 def _txn_types() -> dict[str, str]:

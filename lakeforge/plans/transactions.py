@@ -270,10 +270,11 @@ def state_amounts_from_export(spark: SparkSession, path: str, threshold: float =
     """From a wide headerless CSV export of transactions, fields 0, 3 and 7 typed by position.
 
     Only the three fields are projected, so the CSV reader parses no more
-    than it needs. Empty or non-numeric text is NULL; rows whose amount is not
-    above ``threshold`` (or is NULL) are dropped.
+    than it needs. Quoted values may hold line breaks, so each file is one task.
+    Empty or non-numeric text is NULL; rows whose amount is not above
+    ``threshold`` (or is NULL) are dropped.
     """
-    raw = spark.read.csv(path)
+    raw = spark.read.option("multiLine", True).csv(path)
     picked = raw.select(
         strict_integer(F.col("_c0"), "bigint").alias("txnno"),
         number_or_null(F.col("_c3"), "float", trim=False).alias("amount"),

@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Timestamp text with microseconds and offset, so text exports round-trip exactly.
@@ -31,6 +32,16 @@ def check_json_separator(sep: str) -> None:
         raise JsonSeparatorError(f"record separator {sep!r} can occur inside a JSON record")
 
 
+def folder_value(c: Column) -> Column:
+    """Text as the value of a partition folder: empty text, which folders cannot tell from NULL, gets a backslash."""
+    return F.when((c == "") | c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)
+
+
+def value_of_folder(c: Column) -> Column:
+    """The text that :func:`folder_value` stored. Filters on it still select folders."""
+    return F.when(c.startswith("\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = True, sep: str = ",") -> None:
     """Delimited text with a header; fields holding the separator or a quote are quoted."""
     (

@@ -104,3 +104,11 @@ def test_price_changes_match_python(spark, small_dir):
     expected = sorted((i, p, len(f)) for i, ps in seen.items() if len(ps) > 1 for p, f in ps.items())
     got = sorted(tuple(r) for r in bk.book_price_changes(spark, small_dir).collect())
     assert got == expected
+
+
+def test_prices_are_plain_numbers(spark):
+    prices = {"NaN": None, "12d": None, "Infinity": None, " 3.50 ": 3.5, "-1": -1.0}
+    books = "".join(f"<book id='{i}'><price>{p}</price></book>" for i, p in enumerate(prices)).replace("'", '"')
+    files = spark.createDataFrame([("f", f"<catalog>{books}</catalog>")], "path string, xml string")
+    found = bk.parse_books(bk.book_elements(files)).collect()
+    assert {int(r.id): r.price for r in found} == dict(enumerate(prices.values()))

@@ -95,3 +95,13 @@ def test_a_day_load_filters_the_scan(spark, tiny_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(ex, "replace_days", lambda rows, *_: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
     ex.load_txn_days(spark, tiny_dir, str(tmp_path), [date(2026, 1, 2), date(2026, 1, 3)])
     assert "PushedFilters: [In(txndate, [01-02-2026,01-03-2026])]" in plans[0]
+
+
+def test_partitioned_export_keeps_odd_categories(spark, tmp_path):
+    names = ["", None, "\\", "\\x", "a/b=c", " ", "Toys"]
+    spark.createDataFrame([(i, c) for i, c in enumerate(names)], "txnno long, category string").selectExpr(
+        "txnno", "'01-02-2026' AS txndate", "1L AS custno", "1.5D AS amount", "category", "'p' AS product", "'c' AS city", "'s' AS state", "'cash' AS spendby", "timestamp'2026-01-02' AS load_ts"
+    ).write.parquet(str(tmp_path / "txns.parquet"))
+    found = ex.txn_partitioned_export(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {r.txnno: r.category for r in found.collect()} == dict(enumerate(names))
+    assert [r.txnno for r in found.where("category = ''").collect()] == [0]

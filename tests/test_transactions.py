@@ -92,3 +92,9 @@ def test_amount_summary(spark, small_dir):
     for q, v in ((0.25, r["p25"]), (0.5, r["p50"]), (0.75, r["p75"])):
         ranks = [i + 1 for i, x in enumerate(vals) if x == v]
         assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n
+
+
+def test_state_amounts_of_values_with_line_breaks(spark, tmp_path):
+    rows = [(1, "a", 2, 150.0, "c", "two\nlines", "x", "Ohio"), (2, "a", 2, 99.0, "c", "p", "x", "Iowa")]
+    spark.createDataFrame(rows, "a long, b string, c long, d double, e string, f string, g string, h string").write.csv(str(tmp_path / "csv"))
+    assert [tuple(r) for r in tx.state_amounts_from_export(spark, str(tmp_path / "csv")).collect()] == [(1, 150.0, "Ohio")]
