@@ -112,13 +112,13 @@ def _marker(phrases: Phrases):
     return mark
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, into: str = "leaks") -> DataFrame:
     """Mark the words of documents that lie in a benchmark passage.
 
     ``docs`` has a ``text`` column, ``benchmark`` has ``item_id`` and ``text``.
     A passage is any ``window`` consecutive words of an item; an item with fewer
     words is one passage, one without words has none. Case of A-Z and everything
-    between words are ignored. Returns ``docs`` with one more column ``leaks``
+    between words are ignored. Returns ``docs`` with one more column ``into``
     (replaced if it exists): ``n_words``, ``spans`` (merged word ranges with
     their character ranges, ready for removal) and ``items`` (ids of the items
     found, as text). Null texts have no words. Items without an id mark words
@@ -130,9 +130,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataF
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    docs = docs.withColumn("leaks", F.struct(F.lit(0).cast("long").alias("n_words"), F.array().cast(_SPANS).alias("spans"), F.array().cast("array<string>").alias("items")))
+    docs = docs.withColumn(into, F.struct(F.lit(0).cast("long").alias("n_words"), F.array().cast(_SPANS).alias("spans"), F.array().cast("array<string>").alias("items")))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         mark = F.arrow_udf(_marker(Phrases([r[0] for r in rows], [r[1] for r in rows], window)), _LEAKS)
-        docs = docs.withColumn("leaks", mark.asNondeterministic()("text", "leaks"))
+        docs = docs.withColumn(into, mark.asNondeterministic()("text", into))
     return docs

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeforge.llm.tables import stored
+from lakeforge.llm.tables import stored, unused_name
 
 
 def token_count(text: Column) -> Column:
@@ -14,10 +14,16 @@ def token_count(text: Column) -> Column:
     return F.when(F.length(text) > 0, blanks + 1).otherwise(0).cast("long")
 
 
-def _weight(level: str, weights: dict[str, dict[str, float]]) -> Column:
-    out = F.lit(1.0)
-    for value, weight in weights.get(level, {}).items():
-        out = F.when(F.col(level) == value, F.lit(float(weight))).otherwise(out)
+#: Weights by level and value; the value None stands for all that are not named, whose weight is otherwise 1.
+Weights = dict[str, dict[str | None, float]]
+
+
+def _weight(level: str, weights: Weights) -> Column:
+    given = weights.get(level, {})
+    out = F.lit(float(given.get(None, 1.0)))
+    for value, weight in given.items():
+        if value is not None:
+            out = F.when(F.col(level) == value, F.lit(float(weight))).otherwise(out)
     return out
 
 
@@ -34,16 +40,17 @@ def _shared_out(nodes: DataFrame, parents: list[str]) -> DataFrame:
     taken = F.sum("most").over(near.rowsBetween(Window.unboundedPreceding, -1))
     left = F.sum("weight").over(near.rowsBetween(0, Window.unboundedFollowing))
     nodes = nodes.withColumn("rate", (F.col("budget") - F.coalesce(taken, F.lit(0))) / left)
-    rate = F.min(F.when(F.col("fills_at") > F.col("rate"), F.struct("fills_at", "rate"))).over(group)["rate"]
+    # Of children that fill up at the same rate, the first one's rate is the greatest.
+    rate = -F.min(F.when(F.col("fills_at") > F.col("rate"), F.struct("fills_at", (-F.col("rate")).alias("down")))).over(group)["down"]
     share = F.coalesce(F.least(F.col("most").cast("double"), rate * F.col("weight")), F.col("most").cast("double"))
     return nodes.withColumn("budget", share).drop("fills_at", "rate", "most", "weight")
 
 
-def leaf_budgets(sizes: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], share: float, epochs: int) -> DataFrame:
+def leaf_budgets(sizes: DataFrame, levels: list[str], weights: Weights, share: float, epochs: int) -> DataFrame:
     """Token budget of every leaf from the tokens it has (``sizes``: the level columns and ``tokens``).
 
     The whole budget is ``share`` of all tokens. At every level a node's budget
-    goes to its children by weight (1 unless given), up to the tokens below them
+    goes to its children by weight, up to the tokens below them
     times ``epochs``. So a shortage is made up by siblings first, and reaches
     the parent's siblings only when all of them are used up.
     """
@@ -56,12 +63,12 @@ def leaf_budgets(sizes: DataFrame, levels: list[str], weights: dict[str, dict[st
     return budgets.drop("root")
 
 
-def mixed(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], share: float = 1.0, epochs: int = 1, seed: int = 1) -> DataFrame:
+def mixed(docs: DataFrame, levels: list[str], weights: Weights, share: float = 1.0, epochs: int = 1, seed: int = 1) -> DataFrame:
     """Documents drawn so that their tokens follow target weights.
 
     ``docs`` has ``doc_id``, ``text`` and the ``levels``, from the root of the
     tree to its leaves; null is replaced by an empty name there for the choice.
-    ``weights`` gives weights by level and value. Every leaf's documents are
+    ``weights`` gives weights by level and value (see ``Weights``). Every leaf's documents are
     ordered anew by a seeded hash in each epoch, and the leaf's budget takes the
     epochs in turn: whole ones, then the beginning of the next, cut before the
     document that would exceed it. Returns the columns of ``docs`` and ``epoch``
@@ -72,17 +79,18 @@ def mixed(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float
     Only sums per leaf and hash range are shuffled, never texts.
     """
     names = [f"_level_{k}" for k in range(len(levels))]
-    keyed = docs.withColumns({n: F.coalesce(F.col(c).cast("string"), F.lit("")) for n, c in zip(names, levels)})
-    keyed = keyed.withColumn("_tokens", token_count(F.col("text")))
-    rows = stored(keyed.select("doc_id", *names, F.col("_tokens").alias("tokens")), "mix-rows")
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in levels]
+    rows = stored(docs.select("doc_id", *(v.alias(n) for n, v in zip(names, values)), token_count(F.col("text")).alias("tokens")), "mix-rows")
     sizes = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     budgets = leaf_budgets(sizes, names, {n: weights.get(c, {}) for n, c in zip(names, levels)}, share, epochs)
     budgets = budgets.join(sizes, names).withColumn("whole", F.floor(F.col("budget") / F.col("tokens") + 1e-9))
     leaves = stored(budgets.withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("whole") * F.col("tokens"))).drop("budget", "tokens").coalesce(1), "mix-leaves")
 
     # A leaf's documents stand in the order of this hash in the epoch that its budget ends in.
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "whole", "doc_id"), 1)
-    ordered = rows.join(leaves, names).withColumn("place", place).withColumn("range", F.shiftrightunsigned("place", 53))
+    def place(whole: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), whole, "doc_id"), 1)
+
+    ordered = rows.join(leaves, names).withColumn("place", place("whole")).withColumn("range", F.shiftrightunsigned("place", 53))
     sums = ordered.groupBy(*names, "range", "rest").agg(F.sum("tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.partitionBy(*names).orderBy("range")) - F.col("tokens")
     edge = sums.withColumn("before", before).where("before <= rest AND before + tokens > rest").select(*names, "range", "before")
@@ -91,8 +99,10 @@ def mixed(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float
     stops = ordered.join(edge, [*names, "range"]).withColumn("upto", upto).where("upto > rest").groupBy(*names).agg(F.min("place").alias("stop"))
     # Stored in one file, this small table has a known size: Spark sends it to all tasks and leaves the texts in place.
     cuts = stored(leaves.join(stops, names, "left").coalesce(1), "mix-cuts")
-    drawn = keyed.join(cuts, names)
-    times = F.col("whole") + F.when(F.col("stop").isNull() | (place < F.col("stop")), 1).otherwise(0)
-    drawn = drawn.withColumn("_times", F.least(times, F.lit(epochs))).where("_times > 0")
-    drawn = drawn.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times").cast("int") - 1)))
-    return drawn.select(*[c for c in docs.columns if c != "epoch"], "epoch")
+    # The input may have columns of any name.
+    own = {c: unused_name(docs, f"_{c}") for c in (*names, "whole", "stop", "times")}
+    drawn = docs.withColumns({own[n]: v for n, v in zip(names, values)}).join(cuts.select(*(F.col(c).alias(own[c]) for c in (*names, "whole", "stop"))), [own[n] for n in names])
+    times = F.col(own["whole"]) + F.when(F.col(own["stop"]).isNull() | (place(own["whole"]) < F.col(own["stop"])), 1).otherwise(0)
+    drawn = drawn.withColumn(own["times"], F.least(times, F.lit(epochs)).cast("int")).where(F.col(own["times"]) > 0)
+    drawn = drawn.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col(own["times"]) - 1)))
+    return drawn.select(*[F.col(f"`{c}`") for c in docs.columns if c != "epoch"], "epoch")

@@ -23,7 +23,7 @@ from lakeforge.llm.vectors import near_duplicate_vectors
 from lakeforge.llm.whitening import whitened
 
 SHARDS = 40
-MIX_WEIGHTS = {"lang": {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}}
+MIX_WEIGHTS = {"lang": {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2, None: 0.02}}
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:

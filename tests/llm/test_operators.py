@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakeforge.llm import chat, decontaminate, fm_index, language, levenshtein, lines, log_bilinear, minhash, mixing, sharding, toxicity, vectors
 
 DOCS = "doc_id long, text string, team string, node long"
@@ -214,3 +215,29 @@ def test_language_profiles_do_not_depend_on_neighbours():
     one_by_one = np.vstack([language.profiles(pa.array([t], pa.string())) for t in texts])
     assert (language.profiles(pa.array(texts)) == one_by_one).all()
     assert (language.profiles(pa.array(texts[::-1])) == one_by_one[::-1]).all()
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, tiny_dir):
+    """Columns named like those that the operators use themselves come through unchanged."""
+    names = "score _score text_hash leaks epoch kept_epoch slot slot_id shard_ dealt whole rest stop times _times _level_0 __level_0 place range tokens budget node component a b kept row".split()
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    docs = docs.withColumns({n: F.concat(F.lit(n), F.col("doc_id")) for n in names}).withColumn("n.x", F.lit(1))
+    before = docs.count()
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, tiny_dir)
+        assert out.columns == docs.columns + (["shard"] if name == "sharding" else []), name
+        docs = out
+    rows = docs.collect()
+    assert 0.5 * before < len(rows) <= before
+    assert all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+
+
+def test_other_values_have_a_weight_of_their_own(spark):
+    sizes = spark.createDataFrame([(s, 1000) for s in ("a", "b", "c")], "s string, tokens long")
+    found = {r.s: round(r.budget) for r in mixing.leaf_budgets(sizes, ["s"], {"s": {"a": 3.0, None: 1.0}}, 0.3, 1).collect()}
+    assert found == {"a": 540, "b": 180, "c": 180}
+
+
+def test_equal_siblings_share_equally(spark):
+    sizes = spark.createDataFrame([(s, 2000) for s in "abc"], "s string, tokens long")
+    assert {r.s: round(r.budget) for r in mixing.leaf_budgets(sizes, ["s"], {}, 0.5, 1).collect()} == {"a": 1000, "b": 1000, "c": 1000}
