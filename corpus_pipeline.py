@@ -3,8 +3,9 @@
 Toxic documents go, one document of each near-duplicate group stays, documents
 with benchmark passages go, sources are drawn to target weights, and what is
 left is dealt out to shards. Every stage takes ``(spark, docs, data_dir)`` and
-returns documents with the same columns; the last adds the shard. Documents need
-``doc_id``, ``text``, ``lang`` and ``source``.
+returns documents with the same columns, whatever their names; the last adds the
+shard. Documents need ``doc_id``, ``text``, ``lang`` and ``source``. Null and empty
+texts are clean, unlike all others, and free to draw, so they stay.
 """
 
 from __future__ import annotations
@@ -16,46 +17,53 @@ from lakeforge.llm.decontaminate import find_leaks
 from lakeforge.llm.minhash import near_duplicates
 from lakeforge.llm.mixing import mixed
 from lakeforge.llm.sharding import first_map, slot_loads, slot_of
-from lakeforge.llm.tables import stored
+from lakeforge.llm.tables import stored, unused_name
 from lakeforge.llm.toxicity import toxicity_scorer
 
 TOXIC_FROM = 0.3
 SHARDS = 40
-#: Target weights by language; the mix takes this part of all tokens.
-LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+#: Target weights by language, None for all others; the mix takes this part of all tokens.
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, None: 0.02}
 MIX_SHARE = 0.9
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that score as toxic under the labels of the data folder."""
     score = toxicity_scorer(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return docs.withColumn("_score", score).where(F.col("_score") < TOXIC_FROM).select(docs.columns)
+    name = unused_name(docs, "score")
+    return docs.withColumn(name, score).where(F.col(name) < TOXIC_FROM).drop(name)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, once if its row repeats."""
     copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    rest = docs.join(copies, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
-    return rest.dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+    name = unused_name(docs, "text_hash")
+    rest = docs.join(copies, "doc_id", "left_anti").withColumn(name, F.xxhash64("text"))
+    return rest.dropDuplicates(["doc_id", name]).drop(name)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return found.where(F.size("leaks.spans") == 0).select(docs.columns)
+    name = unused_name(docs, "leaks")
+    found = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), into=name)
+    return found.where(F.size(f"{name}.spans") == 0).drop(name)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw documents to the target weights of languages, evenly over their sources, none twice."""
-    return mixed(docs, ["lang", "source"], {"lang": LANGUAGE_WEIGHTS}, share=MIX_SHARE).select(docs.columns)
+    name = unused_name(docs, "kept_epoch")  # the mix replaces a column "epoch"
+    drawn = mixed(docs.withColumnRenamed("epoch", name), ["lang", "source"], {"lang": LANGUAGE_WEIGHTS}, share=MIX_SHARE)
+    return drawn.drop("epoch").withColumnRenamed(name, "epoch")
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the ``shard`` of every document; shards have near equal bytes."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    slotted = docs.withColumn("slot_id", slot_of(F.col("doc_id")))
-    slots = stored(first_map(slot_loads(slotted, size), SHARDS), "slot-map")
-    return slotted.drop("shard").join(F.broadcast(slots.select("slot_id", "shard")), "slot_id").select(*[c for c in docs.columns if c != "shard"], "shard")
+    slots = stored(first_map(slot_loads(docs.select(slot_of(F.col("doc_id")).alias("slot_id"), size.alias("size")), F.col("size")), SHARDS), "slot-map")
+    slot, shard = unused_name(docs, "slot"), unused_name(docs, "dealt")
+    slots = slots.select(F.col("slot_id").alias(slot), F.col("shard").alias(shard))
+    dealt = docs.withColumn(slot, slot_of(F.col("doc_id"))).join(F.broadcast(slots), slot).drop(slot, "shard")
+    return dealt.withColumnRenamed(shard, "shard")
 
 
 STAGES = [

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeforge.functions.parsing import field, number_or_null, strict_integer
 from lakeforge.session import fresh_dir
@@ -134,14 +135,19 @@ def feed_columns(lines: DataFrame) -> list[str]:
     return STOCK_COLUMNS + sorted(named - {"", *STOCK_COLUMNS})
 
 
-def append_hourly_batches(lines: DataFrame, store: str, fmt: str = "parquet") -> None:
+def _write_batches(batches: DataFrame, store: str, fmt: str) -> None:
+    writer = batches.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("batch").format(fmt).save(store)
+
+
+def append_hourly_batches(lines: DataFrame, store: str, fmt: str = "parquet") -> StructType:
     """Append one batch per feed file to a columnar store, all values kept as text.
 
     A batch is a partition named by a hash of the file's path, written with
     dynamic overwrite: a file loaded again replaces its own batch and nothing
     else. A later run may bring columns that earlier batches lack; a merged-schema
     read reconciles them. A feed column gets the prefix ``feed_`` when the store
-    has its name already, in whatever case.
+    has its name already, in whatever case. Returns the schema of what was written.
     """
     values, taken = [], set(STORE_COLUMNS)
     for c in feed_columns(lines):
@@ -152,8 +158,8 @@ def append_hourly_batches(lines: DataFrame, store: str, fmt: str = "parquet") ->
         values.append(value_of(c).alias(name))
     file = [F.col("path").alias("source_file"), F.sha2("path", 256).alias("batch")]
     batches = lines_with_layout(lines).select(*values, *file)
-    writer = batches.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("batch").format(fmt).save(store)
+    _write_batches(batches, store, fmt)
+    return batches.schema
 
 
 def read_store(spark: SparkSession, store: str, fmt: str = "parquet") -> DataFrame:
@@ -162,10 +168,15 @@ def read_store(spark: SparkSession, store: str, fmt: str = "parquet") -> DataFra
 
 
 def migrate_hourly(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Convert every feed file into Parquet and ORC stores, one batch per file."""
+    """Convert every feed file into Parquet and ORC stores, one batch per file.
+
+    Lines meet their headers once; the ORC store copies the Parquet store's new batches.
+    """
     lines = feed_lines(spark, data_dir)
-    append_hourly_batches(lines, f"{out_dir}/parquet", "parquet")
-    append_hourly_batches(lines, f"{out_dir}/orc", "orc")
+    schema = append_hourly_batches(lines, f"{out_dir}/parquet", "parquet")
+    loaded = lines.select(F.sha2("path", 256).alias("batch")).distinct()
+    stored = spark.read.schema(schema).parquet(f"{out_dir}/parquet").join(loaded, "batch", "left_semi")
+    _write_batches(stored.select(*(F.col(f"`{c}`") for c in schema.fieldNames())), f"{out_dir}/orc", "orc")
 
 
 def stock_hourly_migrate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
