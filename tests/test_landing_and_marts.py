@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakeforge.functions.udfs import register_age_group
-from lakeforge.plans import customer_feed, governance, landing, marts
+from lakeforge.plans import customer_feed, governance, landing, marts, stock_bars
 from lakeforge.plans.transactions import LATEST_TXNS_SQL
 from lakeforge.session import session_conf
 from lakeforge.sources import feeds
@@ -98,3 +98,27 @@ def test_sorted_files_follow_each_other(spark, small_dir, tmp_path):
         assert rows == sorted(rows) and (not rows or rows[0] > last)
         last = rows[-1] if rows else last
     assert last == (6, 3996)
+
+
+def test_customer_statement_publish(spark, small_dir):
+    assert_same_bag(marts.customer_statement_publish(spark, small_dir), small_dir, marts.CUSTOMER_STATEMENT_PUBLISH_SQL)
+
+
+def test_stock_daily_bars(spark, small_dir):
+    assert_same_bag(stock_bars.stock_daily_bars(spark, small_dir), small_dir, stock_bars.STOCK_DAILY_BARS_SQL)
+
+
+def test_customer_anonymous_release(spark, small_dir, tmp_path):
+    found = governance.customer_anonymous_release(spark, small_dir, out_dir=str(tmp_path / "out"))
+    assert_same_bag(found, small_dir, governance.CUSTOMER_ANONYMOUS_RELEASE_SQL)
+    assert found.where("city IS NULL").count() and not found.groupBy("city", "age_from").count().where("count < 10").count()
+    customers = spark.read.parquet(f"{small_dir}/cust_updates.parquet").select("custid").distinct().count()
+    assert spark.read.parquet(str(tmp_path / "out" / "held_back")).first()[0] + found.count() == customers
+
+
+def test_the_rarest_customers_are_held_back(spark):
+    rows = [("A", 20, 1)] * 3 + [("B", 20, 2), ("C", 20, 3), ("D", 20, 4), ("E", 50, 5), (None, None, 6)]
+    found = governance.release_groups(spark.createDataFrame(rows, "city string, age_from int, transactamt int"), 3).collect()
+    assert sorted((r.transactamt, r.city, r.age_from, r.released) for r in found) == [
+        *[(1, "A", 20, True)] * 3, *((n, None, 20, True) for n in (2, 3, 4)), (5, None, None, False), (6, None, None, False),
+    ]
