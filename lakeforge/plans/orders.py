@@ -14,9 +14,8 @@ def nation_segment_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
     Orders without a customer key are dropped; orders whose customer or nation is
     missing still count, under a NULL nation or segment. Orders are first reduced
     to one row per customer (map-side combined, so a very active customer is not
-    a hot spot), then joined to the customer and nation dimensions. The nation
-    lookup is broadcast after its row count is checked; the customer join is
-    left to Spark, which broadcasts it only when its measured size allows.
+    a hot spot), then joined to the customer and nation dimensions. Spark
+    broadcasts either only when its measured size allows.
     """
     orders = read_table(spark, data_dir, "orders").where(F.col("o_custkey").isNotNull())
     per_customer = orders.groupBy("o_custkey").agg(
