@@ -13,20 +13,23 @@ from pyspark.sql import functions as F
 
 from lakeforge.llm.components import connected_components
 from lakeforge.llm.tables import stored
-from lakeforge.llm.teams import labels_by_query, links_within, with_blocks
+from lakeforge.llm.teams import links_within, with_blocks
 from lakeforge.llm.words import ALPHANUMERIC, mix, pieces, powers, words_of
 
-MOST_BITS = 3
+#: A line's words fall into five classes by their hash, and each class has a SimHash block of its own. A changed
+#: word alters two blocks at most, so two lines that differ in one word have at least three equal blocks.
+BLOCKS = 5
+_PAIRS = list(combinations(range(BLOCKS), 2))
+#: Two blocks are a key for finding candidates if they stand for at least so many different words, or for two words
+#: and half of the line. Fewer words, such as "of" and "the", are shared by lines that have nothing else in common.
+LEAST_WORDS = 3
 #: Size of the filter that picks the lines whose texts are compared: 2**26 bits, 8 MB.
 FILTER_BITS = 1 << 26
-#: 64 bits in five blocks. With at most three bits different, two blocks are equal.
-_EDGES = [0, 13, 26, 39, 52, 64]
-_PAIRS = list(combinations(range(5), 2))
-_MASKS = [sum(((1 << (_EDGES[b + 1] - _EDGES[b])) - 1) << _EDGES[b] for b in pair) for pair in _PAIRS]
+_BLOCK_NAMES = [f"block{k}" for k in range(BLOCKS)]
 
 
 def _lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    """For pieces of a column: row, line number, line hash, SimHash, and the words with their bounds per line."""
+    """For pieces of a column: row, line number, line hash, and the words with their bounds per line."""
     for a, b in pieces(texts):
         words = words_of(texts.slice(a, b - a), ALPHANUMERIC)
         breaks = np.flatnonzero(words.data == 10) + 1
@@ -42,54 +45,52 @@ def _lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         up, down = powers(len(words.hashes))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * up[: len(words.hashes)])])
         line = mix((sums[end] - sums[first]) * down[first] + (end - first).astype(np.uint64))
-        # Pairs of neighbours tell lines apart better than words, most of which are common.
-        pairs = words.hashes.copy()
-        follows = np.ones(len(pairs), bool)
-        follows[end - 1] = False
-        follows = np.flatnonzero(follows[:-1])
-        pairs[follows] = mix(words.hashes[follows] * np.uint64(3) + words.hashes[follows + 1])
-        bits = np.unpackbits(pairs.view(np.uint8).reshape(-1, 8), axis=1).view(np.int8)
-        ones = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
-        simhash = np.packbits(2 * ones > (end - first)[:, None], axis=1).view(np.uint64).ravel()
-        yield row[full] + a, number[full], line, simhash, first, end, words
+        yield row[full] + a, number[full], line, first, end, words
+
+
+def _blocks(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """SimHash blocks and numbers of different words, one row a line, of lines with ``sizes`` words each."""
+    group = np.repeat(np.arange(len(sizes), dtype=np.uint64) * np.uint64(BLOCKS), sizes) + hashes % np.uint64(BLOCKS)
+    # Repeated words count once, or the most common word would decide its block alone.
+    different = np.unique(group << np.uint64(36) | hashes >> np.uint64(28))
+    group = (different >> np.uint64(36)).astype(np.int64)
+    starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+    held = np.diff(np.append(starts, len(group)))
+    values = mix(different & np.uint64((1 << 36) - 1)).astype(np.uint32)
+    bits = np.unpackbits(values.view(np.uint8).reshape(-1, 4), axis=1)
+    ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
+    blocks, counts = np.zeros(len(sizes) * BLOCKS, np.int32), np.zeros(len(sizes) * BLOCKS, np.int64)
+    blocks[group[starts]] = np.packbits(2 * ones > held[:, None], axis=1).view(np.int32).ravel()
+    counts[group[starts]] = held
+    return blocks.reshape(-1, BLOCKS), counts.reshape(-1, BLOCKS)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, number, line, simhash, *_ in _lines(batch.column("text")):
-            columns = [batch.column("doc_id").take(pa.array(row)), batch.column("version").take(pa.array(row)), *(pa.array(x.view(np.int64)) for x in (number, line, simhash))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "line_no", "line", "simhash"])
-
-
-def _near_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between SimHashes that share a key and differ in few bits; rows come sorted by key."""
-
-    def linked(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        sizes = np.diff(np.append(cuts, len(keys)))
-        found = [np.empty((0, 2), np.int64)]
-        small = np.repeat(sizes <= 64, sizes)
-        for gap in range(1, int(sizes[sizes <= 64].max(initial=1))):
-            at = np.flatnonzero((keys[gap:] == keys[:-gap]) & small[gap:])
-            at = at[np.bitwise_count(values[at] ^ values[at + gap]) <= MOST_BITS]
-            found.append(np.stack([values[at], values[at + gap]], 1).view(np.int64))
-        for cut, size in zip(cuts[sizes > 64], sizes[sizes > 64]):
-            own = values[cut : cut + size]
-            label = labels_by_query(size, lambda i: np.flatnonzero(np.bitwise_count(own ^ own[i]) <= MOST_BITS))
-            found.append(np.stack([own, own[label]], 1).view(np.int64)[label != np.arange(size)])
-        pairs = np.concatenate(found)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    keys, values = np.empty(0, np.int64), np.empty(0, np.uint64)
+        for row, number, line, first, end, words in _lines(batch.column("text")):
+            blocks, counts = _blocks(words.hashes, end - first)
+            least = np.clip((counts.sum(1) + 1) // 2, 2, LEAST_WORDS)
+            keys = sum((counts[:, i] + counts[:, j] >= least).astype(np.int32) << k for k, (i, j) in enumerate(_PAIRS))
+            places = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "version")]
+            columns = [*places, pa.array(number), pa.array(line.view(np.int64)), *(pa.array(b) for b in blocks.T), pa.array(keys)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "line_no", "line", *_BLOCK_NAMES, "keys"])
+
+
+def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A link from every line to the first one with the same key; rows come sorted by key."""
+    last_key, last_first = None, None
     for batch in batches:
-        keys = np.concatenate([keys, batch.column("key").to_numpy()])
-        values = np.concatenate([values, batch.column("simhash").to_numpy().view(np.uint64)])
-        cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0  # the last key may go on
-        if cut:
-            yield linked(keys[:cut], values[:cut])
-            keys, values = keys[cut:], values[cut:]
-    if len(keys):
-        yield linked(keys, values)
+        keys, lines = batch.column("key").to_numpy(), batch.column("line").to_numpy()
+        if not len(keys):
+            continue
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        first = lines[starts]
+        if keys[0] == last_key:
+            first[0] = last_first
+        last_key, last_first = keys[-1], first[-1]
+        first = np.repeat(first, np.diff(np.append(starts, len(keys))))
+        other = first != lines
+        yield pa.RecordBatch.from_arrays([pa.array(lines[other]), pa.array(first[other])], ["a", "b"])
 
 
 def _filter_of(wanted: DataFrame) -> np.ndarray:
@@ -108,7 +109,7 @@ def _line_texts(bits: Broadcast):
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = batch.column("place").to_numpy()
-            for row, _, line, _, first, end, words in _lines(batch.column("text")):
+            for row, _, line, first, end, words in _lines(batch.column("text")):
                 line, place = line.view(np.int64), places[row]
                 bit = (line ^ place) & (FILTER_BITS - 1)
                 held = np.flatnonzero(bits.value[bit >> 6] >> (bit & 63) & 1)
@@ -168,27 +169,25 @@ def fuzzy_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Lines are compared as their words (digits, letters and non-ASCII characters,
     A-Z in lower case); lines without words are never repeats. Two lines are
-    linked if their SimHashes differ in at most three bits, directly or over
-    other lines, and their edit similarity is at least ``percent``/100. Returns
+    linked if their edit similarity is at least ``percent``/100 and two blocks of
+    their SimHashes are equal, directly or over other lines. That finds all lines
+    with one changed word, unless they are very short, and most with two; lines
+    of one word repeat only exactly. Returns
     one row per document: ``doc_id``, ``version`` (a hash of its text), ``n_lines``
     with words, and ``repeats``, the sorted numbers (from 0) of lines to drop:
     all but the first of each group, in the order of document and line. Exact
     repeated rows count as one document. ``without_repeats`` applies it.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
-    lines = stored(docs.mapInArrow(_sketch, "doc_id long, version long, line_no long, line long, simhash long").distinct(), "lines")
+    sketch = f"doc_id long, version long, line_no long, line long, {', '.join(f'{b} int' for b in _BLOCK_NAMES)}, keys int"
+    lines = stored(docs.mapInArrow(_sketch, sketch).distinct(), "lines")
     first = F.min(F.struct("doc_id", "version", "line_no")).alias("first")
-    kinds = stored(lines.groupBy("line").agg(F.min("simhash").alias("simhash"), first), "line-kinds")
-    # The key follows from the SimHash and the pair of blocks, so it is not sent along.
-    masks = F.array(*[F.lit(np.int64(np.uint64(m)).item()) for m in _MASKS])
-    key = F.xxhash64(F.get(masks, F.col("pair")).bitwiseAND(F.col("simhash")), "pair")
-    keyed = kinds.select("simhash").distinct().select("simhash", F.explode(F.sequence(F.lit(0), F.lit(len(_MASKS) - 1))).alias("pair"))
-    near = keyed.repartition(key).select(key.alias("key"), "simhash").sortWithinPartitions("key").mapInArrow(_near_hashes, "a long, b long")
-    team = connected_components(near).withColumnRenamed("node", "simhash")
-    hashes = kinds.groupBy("simhash").count().join(team, "simhash", "left").withColumn("component", F.coalesce("component", "simhash"))
-    several = hashes.groupBy("component").agg(F.sum("count").alias("lines")).where("lines > 1").select("component")
-    several = stored(hashes.join(several, "component").select("simhash", "component"), "hash-teams")
-    placed = stored(kinds.join(several, "simhash").select(F.col("line").alias("node"), "component", "first"), "line-teams")
+    kinds = stored(lines.groupBy("line", *_BLOCK_NAMES, "keys").agg(first), "line-kinds")
+    keys = [F.when(F.col("keys").bitwiseAND(1 << k) != 0, F.xxhash64(_BLOCK_NAMES[i], _BLOCK_NAMES[j], F.lit(k))) for k, (i, j) in enumerate(_PAIRS)]
+    keyed = kinds.select("line", F.explode(F.array(*keys)).alias("key")).where("key IS NOT NULL")
+    near = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_to_first, "a long, b long")
+    team = connected_components(near).withColumnRenamed("node", "line")
+    placed = stored(kinds.join(team, "line").select(F.col("line").alias("node"), "component", "first"), "line-teams")
     teams = with_blocks(placed.select("node", "component"))
     # Each line's text is taken from the first document that has it; the filter keeps other texts out of the join.
     place = F.xxhash64("doc_id", "version").alias("place")

@@ -241,3 +241,20 @@ def test_other_values_have_a_weight_of_their_own(spark):
 def test_equal_siblings_share_equally(spark):
     sizes = spark.createDataFrame([(s, 2000) for s in "abc"], "s string, tokens long")
     assert {r.s: round(r.budget) for r in mixing.leaf_budgets(sizes, ["s"], {}, 0.5, 1).collect()} == {"a": 1000, "b": 1000, "c": 1000}
+
+
+def test_fuzzy_lines_with_a_changed_word(spark):
+    rng = random.Random(8)
+    base = [[f"{rng.choice(['the', 'of', 'and'])}" if k % 3 == 0 else f"w{rng.randrange(5000)}" for k in range(n)] for n in [10] * 150 + [40] * 50]
+    edited = [list(words) for words in base]
+    for words in edited:
+        words[1] = words[1][:-1] + "x"
+    docs = _documents(spark, [(1, "\n".join(map(" ".join, base))), (2, "\n".join(map(" ".join, edited)))])
+    found = {r.doc_id: r.repeats for r in lines.fuzzy_lines(docs).collect()}
+    assert found[1] == [] and len(found[2]) >= 0.9 * len(base)
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "\n\n", "!"]])
+def test_fuzzy_lines_without_words(spark, texts):
+    found = lines.fuzzy_lines(_documents(spark, list(enumerate(texts)))).collect()
+    assert [(r.n_lines, r.repeats) for r in found] == [(0, [])] * len(texts)
