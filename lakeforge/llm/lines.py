@@ -170,8 +170,9 @@ def fuzzy_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Lines are compared as their words (digits, letters and non-ASCII characters,
     A-Z in lower case); lines without words are never repeats. Two lines are
     linked if their edit similarity is at least ``percent``/100 and two blocks of
-    their SimHashes are equal, directly or over other lines. That finds all lines
-    with one changed word, unless they are very short, and most with two; lines
+    their SimHashes are equal, directly or over other lines. That finds nearly all lines
+    of ten words or more with one changed word and most with two, but misses about
+    a third of shorter lines with a change and half of those with three; lines
     of one word repeat only exactly. Returns
     one row per document: ``doc_id``, ``version`` (a hash of its text), ``n_lines``
     with words, and ``repeats``, the sorted numbers (from 0) of lines to drop:
