@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lakeforge.llm import chat, decontaminate, fm_index, language, levenshtein, lines, log_bilinear, minhash, mixing, sharding, toxicity, vectors
+from lakeforge.llm import chat, components, decontaminate, fm_index, language, levenshtein, lines, log_bilinear, minhash, mixing, sharding, teams, toxicity, vectors
 
 DOCS = "doc_id long, text string, team string, node long"
 
@@ -106,6 +106,34 @@ def test_edit_distance_and_lexicon():
     assert got.tolist() == [2 if w in terms else int(min(plain(w, t) for t in terms) <= 1) for w in words]
 
 
+def test_few_lines_of_a_large_team_are_compared_in_full(monkeypatch):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice(["tion", "ing", "er", "the", "of", "an"]) + rng.choice("abcdefgh") * rng.randrange(3) for _ in range(12)) for _ in range(150)]
+    texts += [t[:9] + "éx" + t[12:] for t in texts[:20]] + ["", "a" * 700, "a" * 600]
+    wanted = [[k for k, t in enumerate(texts) if lines.similar(one, t, 80)] for one in texts]
+    compared, similar = [], lines.similar
+    monkeypatch.setattr(lines, "similar", lambda *a: compared.append(a) or similar(*a))
+    linked = lines.edit_matcher(80)([t.encode() for t in texts])
+    assert [linked(i).tolist() for i in range(len(texts))] == wanted
+    assert len(compared) < 0.3 * len(texts) ** 2
+
+
+def test_links_across_blocks_of_a_large_team(spark):
+    words = [f"{k:04}" * 5 for k in range(60)]
+    rows = [(n, 0, 3, (words[n % 60] + "x" * (n // 60)).encode()) for n in range(180)]
+    items = spark.createDataFrame(rows, "node long, team long, blocks long, payload binary")
+    links = teams.links_within(items, items.select("node", "team", "blocks"), lines.edit_matcher(80)).collect()
+    sets = components.UnionFind()
+    for a, b in links:
+        sets.union(a, b)
+    plain = components.UnionFind()
+    for a, _, _, x in rows:
+        for b, _, _, y in rows[:a]:
+            if lines.similar(x.decode(), y.decode(), 80):
+                plain.union(a, b)
+    assert [sets.find(n) for n in range(180)] == [plain.find(n) for n in range(180)]
+
+
 def test_fuzzy_lines_keep_the_first(spark):
     long = " ".join(f"word{k}" for k in range(80))
     docs = _documents(spark, [(1, f"{long}\nother line here"), (2, f"new\n{long.upper()}!\n\n"), (3, None), (4, "")])
