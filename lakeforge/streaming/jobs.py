@@ -23,6 +23,8 @@ from lakeforge.sinks.files import read_parquet_or_empty
 from lakeforge.sources.tables import TXN_COLUMNS, TXN_SCHEMA
 
 BATCH_COL = "_batch"
+#: Landed feed files are small and many, so a micro-batch takes as many as have this size together.
+BATCH_BYTES = 1 << 30
 
 
 def transaction_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -127,11 +129,11 @@ def header_matched_rows(files: DataFrame, root: str) -> DataFrame:
     return data.select(*cols, "source_file")
 
 
-def ingest_feed_files(spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_batch: int = 4) -> DataFrame:
+def ingest_feed_files(spark: SparkSession, landing: str, target: str, checkpoint: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Pick up stock feed files as they land and append their rows, each read with its own header."""
     files = (
         spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_batch).load(landing)
+        .option("maxBytesPerTrigger", batch_bytes).load(landing)
     )
     rows = header_matched_rows(files, landing)
     q = (
@@ -144,7 +146,7 @@ def ingest_feed_files(spark: SparkSession, landing: str, target: str, checkpoint
 
 
 def quarantine_feed_files(
-    spark: SparkSession, landing: str, accepted_dir: str, quarantine_dir: str, checkpoint: str, files_per_batch: int = 4
+    spark: SparkSession, landing: str, accepted_dir: str, quarantine_dir: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Split arriving customer feed files into accepted typed rows and quarantined raw lines.
 
@@ -157,7 +159,7 @@ def quarantine_feed_files(
     """
     lines = (
         spark.readStream.format("text").option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_batch).load(landing)
+        .option("maxBytesPerTrigger", batch_bytes).load(landing)
         .select(F.col("value").alias("line"), relative_path(F.col("_metadata.file_path"), landing).alias("source_file"))
     )
 
