@@ -79,10 +79,11 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read one text file per document (``<doc_id>.txt``) and split it into lines.
 
     Each file is read whole so that line numbers are exact; a document is one
-    file, so a task holds at most one document's text at a time.
+    file, so a task holds at most one document's text at a time. Small files
+    are opened several times faster as binary content than by the text reader.
     """
-    files = spark.read.text(folder, wholetext=True).select(
-        F.regexp_extract(F.col("_metadata.file_name"), r"^(\d+)\.txt$", 1).cast("bigint").alias("doc_id"), "value"
+    files = spark.read.format("binaryFile").load(folder).where("length > 0").select(
+        F.regexp_extract("path", r"/(\d+)\.txt$", 1).cast("bigint").alias("doc_id"), F.col("content").cast("string").alias("value")
     )
     return document_lines(files)
 
