@@ -65,6 +65,8 @@ def with_failures(rows: DataFrame, rules: Sequence[Rule], data_dir: str) -> Data
 
     Rules about other rows are decided once per distinct value, and only values
     that fail are joined back, so a frequent value costs no more than a rare one.
+    They are stored first: Spark then knows their size and sends a short list to
+    the rows instead of shuffling all rows once for every rule.
     """
     found, marks = rows, []
     for k, rule in enumerate(rules):
@@ -74,7 +76,10 @@ def with_failures(rows: DataFrame, rules: Sequence[Rule], data_dir: str) -> Data
         elif rule.kind == "date":
             fails = value.isNotNull() & us_date(value).isNull()
         elif rule.kind in ("unique", "known"):
-            bad = _failing_values(rows, rule, data_dir).select(F.col("_value").alias(f"_bad{k}"))
+            values = fresh_dir(rows.sparkSession, "failing-values")
+            failing = _failing_values(rows, rule, data_dir).select(F.col("_value").alias(f"_bad{k}"))
+            failing.write.parquet(values)
+            bad = rows.sparkSession.read.schema(failing.schema).parquet(values)
             found = found.join(bad, value == F.col(f"_bad{k}"), "left")
             fails = F.col(f"_bad{k}").isNotNull()
         else:
