@@ -20,6 +20,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # parser reports an unquoted empty field as this marker (turned into NULL) and
 # "" as empty text, so both survive the round trip.
 _READ_NULL_MARKER = "\u0000"
+#: Delimited files whose values may hold line breaks are read by one task each, so none gets more rows.
+ROWS_PER_FILE = 500_000
 
 
 class JsonSeparatorError(ValueError):
@@ -42,12 +44,16 @@ def value_of_folder(c: Column) -> Column:
     return F.when(c.startswith("\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = True, sep: str = ",") -> None:
-    """Delimited text with a header; fields holding the separator or a quote are quoted."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = True, sep: str = ",", rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Delimited text with a header; fields holding the separator or a quote are quoted.
+
+    No file gets more than ``rows_per_file`` rows; 0 sets no limit.
+    """
     (
         df.write.mode(mode)
         .option("header", header)
         .option("sep", sep)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -87,7 +93,7 @@ def write_single_file_csv(df: DataFrame, path: str, mode: str = "errorifexists")
     ``repartition(1)`` adds a shuffle so the work before it stays parallel and
     only the final, small result is gathered into the one writing task.
     """
-    write_csv(df.repartition(1), path, mode)
+    write_csv(df.repartition(1), path, mode, rows_per_file=0)
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

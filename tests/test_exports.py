@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions.parsing import us_date
 from lakeforge.plans import exports as ex
+from lakeforge.sinks import files
 from lakeforge.sinks.days import replace_days
 from tests.compare import assert_same_bag
 
@@ -105,3 +106,10 @@ def test_partitioned_export_keeps_odd_categories(spark, tmp_path):
     found = ex.txn_partitioned_export(spark, str(tmp_path), str(tmp_path / "out"))
     assert {r.txnno: r.category for r in found.collect()} == dict(enumerate(names))
     assert [r.txnno for r in found.where("category = ''").collect()] == [0]
+
+
+def test_delimited_files_have_limited_rows(spark, tmp_path):
+    rows = spark.range(250).selectExpr("id", "'a\\nb' AS text").coalesce(1)
+    files.write_csv(rows, str(tmp_path / "out"), rows_per_file=100)
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 3
+    assert files.read_csv(spark, str(tmp_path / "out"), "id long, text string").exceptAll(rows).isEmpty()
