@@ -49,7 +49,7 @@ def merge_latest(spark: SparkSession, target: str, changes: DataFrame, keys: Seq
     """
     stored = _versions(spark, target, changes.select(*keys, order_col).schema)
     stored = stored.toDF(*[f"_k{i}" for i in range(len(keys))], "_stored")
-    latest = latest_per_key(changes, keys, order_col)
+    latest = latest_per_key(changes, keys, order_col, by_size=False)
     known = F.col(order_col).isNull() | (F.col("_stored") >= F.col(order_col))
     for i, k in enumerate(keys):
         known = known & F.col(k).eqNullSafe(F.col(f"_k{i}"))
