@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeforge.session import session_conf
+
 # Timestamp text with microseconds and offset, so text exports round-trip exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # NULL is written as an empty unquoted field and empty text as "". On read, the
@@ -110,11 +112,15 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
     return df.select(*StructType.fromDDL(schema).fieldNames())
 
 
-def write_sorted(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+def write_sorted(df: DataFrame, path: str, keys: Sequence[str], tasks: int | None = None) -> None:
     """Write Parquet files that are sorted over all files: each takes up where the one before ends.
 
     Spark samples the keys and deals rows to files by range, so no task sorts
     the whole table. The keys should tell rows apart; a value with very many
-    rows would otherwise stay in one file.
+    rows would otherwise stay in one file. ``tasks`` is the number of shuffle
+    tasks, for instance :func:`~lakeforge.operators.layout.shuffle_tasks` of the
+    input, so that a task sorts no more of a larger table.
     """
-    df.orderBy(*keys).write.mode("overwrite").parquet(path)
+    settings = {"spark__sql__shuffle__partitions": str(tasks)} if tasks else {}
+    with session_conf(df.sparkSession, **settings):
+        df.orderBy(*keys).write.mode("overwrite").parquet(path)

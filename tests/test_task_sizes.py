@@ -28,3 +28,8 @@ def test_versions_and_copies_are_dealt_to_more_tasks(spark):
     latest = latest_per_key(rows, ["k"], "at")
     assert latest.rdd.getNumPartitions() == exact_dedup(rows).rdd.getNumPartitions() == 6 * TASKS_PER_SPLIT
     assert {tuple(r) for r in latest.collect()} == {(k, 400 + k) for k in range(200)}
+
+
+def test_sorted_transactions_are_written_by_more_tasks(spark, small_dir, tmp_path, many_splits):
+    marts.txn_sorted_publish(spark, small_dir, str(tmp_path / "out"))
+    assert len(glob.glob(f"{tmp_path}/out/*.parquet")) > 2 * USUAL
