@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.parsing import money
+from lakeforge.operators.layout import shuffle_tasks
 from lakeforge.operators.quantiles import exact_quantiles
 from lakeforge.plans.transactions import LATEST_TXNS_SQL, current_transactions
-from lakeforge.session import fresh_dir
+from lakeforge.session import fresh_dir, session_conf
 from lakeforge.sources.tables import TXN_COLUMNS, read_table
 
 
@@ -18,13 +19,17 @@ def split_outliers(txns: DataFrame, out_dir: str, width: int = 3) -> None:
     A category's usual range reaches ``width`` times the distance between its
     exact quartiles beyond them. Amounts outside are outliers; those on a bound
     and NULL amounts are not. One job writes both tables, so every transaction
-    is in exactly one.
+    is in exactly one. The ranges are stored first: Spark then sees that they are
+    few and sends them to the transactions, which stay where they are.
     """
     cents = (money(F.col("amount")) * 100).cast("long")
     txns = txns.withColumn("_cents", cents)
     quartiles = exact_quantiles(txns.where("_cents IS NOT NULL"), "category", "_cents", {"q1": 25, "q3": 75})
     reach = (F.col("q3") - F.col("q1")) * width
     bounds = quartiles.select(F.col("category").alias("_of"), (F.col("q1") - reach).alias("_low"), (F.col("q3") + reach).alias("_high"))
+    path = fresh_dir(txns.sparkSession, "usual-ranges")
+    bounds.write.parquet(path)
+    bounds = txns.sparkSession.read.schema(bounds.schema).parquet(path)
     split = txns.join(bounds, F.col("category").eqNullSafe(F.col("_of")), "left")
     outside = F.coalesce((F.col("_cents") < F.col("_low")) | (F.col("_cents") > F.col("_high")), F.lit(False))
     limits = [(F.col(c).cast("decimal(36,0)") / 100).cast("decimal(38,2)").alias(n) for c, n in (("_low", "low_bound"), ("_high", "high_bound"))]
@@ -38,7 +43,10 @@ def txn_amount_outliers(spark: SparkSession, data_dir: str, width: int = 3, out_
     All others are written beside them as the clean table; see :func:`split_outliers`.
     """
     out = out_dir or fresh_dir(spark, "txn-outliers")
-    split_outliers(current_transactions(read_table(spark, data_dir, "txns")), out, width)
+    txns = read_table(spark, data_dir, "txns")
+    current = current_transactions(txns)
+    with session_conf(spark, spark__sql__shuffle__partitions=str(shuffle_tasks(txns))):  # a task sorts no more of a larger table
+        split_outliers(current, out, width)
     found = spark.read.parquet(out).where("part = 'outliers'")
     return found.select("txnno", "custno", "category", F.col("amount").cast("decimal(38,2)").alias("amount"), "low_bound", "high_bound")
 
