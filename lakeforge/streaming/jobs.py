@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.parsing import money, us_date
+from lakeforge.operators.layout import shuffle_tasks
 from lakeforge.operators.merge import merge_latest, read_merged
 from lakeforge.plans.stock_feeds import STOCK_COLUMNS
 from lakeforge.session import session_conf
@@ -104,7 +105,9 @@ def upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str
     rows = transaction_stream(spark, source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, target, batch, ["txnno"], "load_ts")
+        # However much has landed, no task of the merge holds more.
+        with session_conf(batch.sparkSession, spark__sql__shuffle__partitions=str(shuffle_tasks(batch))):
+            merge_latest(batch.sparkSession, target, batch, ["txnno"], "load_ts")
 
     q = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)

@@ -38,3 +38,8 @@ def test_sorted_transactions_are_written_by_more_tasks(spark, small_dir, tmp_pat
 def test_unusual_amounts_are_set_aside_by_more_tasks(spark, small_dir, tmp_path, many_splits):
     outliers.txn_amount_outliers(spark, small_dir, out_dir=str(tmp_path / "out"))
     assert len(glob.glob(f"{tmp_path}/out/part=clean/*.parquet")) > 2 * USUAL
+
+
+def test_landed_transactions_are_merged_by_more_tasks(spark, small_dir, tmp_path, many_splits):
+    jobs.upsert_stream(spark, f"{small_dir}/txns.parquet", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert len(glob.glob(f"{tmp_path}/out/*/*.parquet")) > 2 * USUAL
