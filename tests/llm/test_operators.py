@@ -106,6 +106,38 @@ def test_edit_distance_and_lexicon():
     assert got.tolist() == [2 if w in terms else int(min(plain(w, t) for t in terms) <= 1) for w in words]
 
 
+def test_near_copies_are_compared_only_where_they_differ(monkeypatch):
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(90)]
+    changed = [w if k % 20 != 9 else "xyz" for k, w in enumerate(words)]
+    compared, distance = [], lines.edit_distance
+    monkeypatch.setattr(lines, "edit_distance", lambda a, b, most=None: compared.append(len(b)) or distance(a, b, most))
+    assert lines.similar(" ".join(words), " ".join(changed), 80)
+    assert sum(compared) < 100
+
+
+def test_edit_distance_stops_only_above_the_limit():
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("ab ") for _ in range(rng.randrange(90))) for _ in range(40)]
+    for a, b in itertools.product(texts, texts):
+        exact, found = lines.edit_distance(a, b), lines.edit_distance(a, b, 20)
+        assert found == exact if exact <= 20 else found > 20
+        assert lines.similar(a, b, 80) == (exact <= 20 * max(len(a), len(b)) // 100)
+
+
+def test_blocks_of_lines_with_many_words():
+    rng = np.random.default_rng(7)
+    sizes = np.array([3, 9000, 1, 1400])
+    hashes = rng.integers(0, 1 << 63, sizes.sum(), dtype=np.uint64)
+    blocks, counts = lines._blocks(hashes, sizes)
+    for row, part in enumerate(np.split(hashes, np.cumsum(sizes)[:-1])):
+        for k in range(lines.BLOCKS):
+            held = np.unique(part[part % np.uint64(lines.BLOCKS) == k] >> np.uint64(28))
+            bits = np.unpackbits(lines.mix(held).astype(np.uint32).view(np.uint8).reshape(-1, 4), axis=1)
+            wanted = np.packbits(2 * bits.sum(0, dtype=int) > len(held)).view(np.int32)[0] if len(held) else 0
+            assert (blocks[row, k], counts[row, k]) == (wanted, len(held))
+
+
 def test_few_lines_of_a_large_team_are_compared_in_full(monkeypatch):
     rng = random.Random(4)
     texts = [" ".join(rng.choice(["tion", "ing", "er", "the", "of", "an"]) + rng.choice("abcdefgh") * rng.randrange(3) for _ in range(12)) for _ in range(150)]
