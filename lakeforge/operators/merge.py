Merged tables: read a single merge without a shuffle

Symptom: txn_stream_upsert shuffled every transaction twice, once to merge what had landed and once more to read the table back.
Evidence: On 3.4 million transactions (0.06 GB) it wrote and read 383 MB of shuffle data, 191 MB of them to look for older versions that a first merge cannot leave behind.
Fix: A merge stores each key once, so a table whose files all come from one merge, or from a compaction, is returned as it is stored; tables of several merges are reduced to the latest versions as before.
Effect: at 1 GB of input CPU 487 -> 420 s, shuffle 3.78 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1992 -> 1627 s, shuffle 22.69 -> 11.19 GB, spill 0.00 -> 0.00 GB, read 8.62 -> 8.62 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 478 -> 408 s, shuffle 3.76 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -5,8 +5,9 @@ version of every key among its changes, drops those that are no newer than what
 is stored, and appends the rest as one batch; nothing stored is rewritten. A
 batch replayed after a stop therefore finds its rows stored and writes nothing,
 even if the first attempt had stored only some of them. Reading takes the latest
-version of each key. As versions add up, :func:`compact` writes the current ones
-to a new folder, in its own job.
+version of each key, which after a first merge or a compaction is every stored row.
+As versions add up, :func:`compact` writes the current ones to a new folder, in its
+own job.
 """
 
 from __future__ import annotations
@@ -35,10 +36,20 @@ def _versions(spark: SparkSession, target: str, schema: StructType) -> DataFrame
     return stored.select(schema.fieldNames())
 
 
+def _of_one_merge(versions: DataFrame) -> bool:
+    """Whether one merge stored all versions, going by the folders of their files; no rows are read."""
+    folders = {file.rsplit("/", 2)[1] for file in versions.inputFiles()}
+    return len(folders) == 1 and folders.pop().startswith(f"{MERGE_COL}=")
+
+
 def read_merged(spark: SparkSession, target: str, keys: Sequence[str], order_col: str, schema: StructType | str) -> DataFrame:
-    """The current rows of the table: per key, the version with the greatest ``order_col``."""
+    """The current rows of the table: per key, the version with the greatest ``order_col``.
+
+    A merge stores a key once, so the rows of a single merge are returned as they are, without a shuffle.
+    """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return latest_per_key(_versions(spark, target, schema), keys, order_col)
+    versions = _versions(spark, target, schema)
+    return versions if _of_one_merge(versions) else latest_per_key(versions, keys, order_col)
 
 
 def merge_latest(spark: SparkSession, target: str, changes: DataFrame, keys: Sequence[str], order_col: str) -> None:

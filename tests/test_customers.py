@@ -122,6 +122,24 @@ def test_merge_appends_only_newer_rows(spark, tmp_path):
     assert spark.read.parquet(master).count() == 5
 
 
+def test_a_table_of_one_merge_is_read_without_a_shuffle(spark, tmp_path):
+    # Versions made up for the test: repeated keys, equal copies, a NULL key and a NULL order.
+    rows, schema = [(1, 1, "a"), (1, 2, "b"), (2, None, "c"), (2, None, "c"), (None, 1, "d"), (None, 3, "e")], "k int, at int, v string"
+    first, compacted = str(tmp_path / "first"), str(tmp_path / "compacted")
+
+    def read(table):
+        found = read_merged(spark, table, ["k"], "at", schema)
+        return sorted((tuple(r) for r in found.collect()), key=str), "Exchange" in found._jdf.queryExecution().executedPlan().toString()
+
+    merge_latest(spark, first, spark.createDataFrame(rows, schema), ["k"], "at")
+    assert read(first) == ([(1, 2, "b"), (2, None, "c"), (None, 3, "e")], False)
+    merge_latest(spark, first, spark.createDataFrame([(1, 3, "f"), (None, 4, "g")], schema), ["k"], "at")
+    current = [(1, 3, "f"), (2, None, "c"), (None, 4, "g")]
+    assert read(first) == (current, True)
+    compact(spark, first, compacted, ["k"], "at", schema)
+    assert read(compacted) == (current, False)
+
+
 def test_an_emptied_day_reads_back_empty(spark, small_dir, tmp_path):
     target, source = str(tmp_path / "days"), tmp_path / "source"
     cu.load_change_days(spark, small_dir, target)
