@@ -104,6 +104,39 @@ def test_customer_statement_publish(spark, small_dir):
     assert_same_bag(marts.customer_statement_publish(spark, small_dir), small_dir, marts.CUSTOMER_STATEMENT_PUBLISH_SQL)
 
 
+@pytest.mark.parametrize("busy", [0, 2, marts.BUSY_CUSTOMER])
+def test_statements_of_odd_rows(spark, busy):
+    # Transactions made up for the test, each sent twice: (txnno, txndate, custno, amount).
+    rows = [
+        (5, "01-02-2024", 1, 1.5), (4, "01-02-2024", 1, -4.0), (3, "01-03-2024", 1, None), (None, "01-03-2024", 1, 2.0), (9, "02-30-2024", 1, 8.0), (8, None, 1, 1.0),
+        (1, None, 2, None), (2, "01-01-2024", None, 7.0),
+    ]
+    txns = spark.createDataFrame(rows * 2, "txnno long, txndate string, custno long, amount double")
+    txns = txns.selectExpr("*", *(f"'' AS {c}" for c in ("category", "product", "city", "state", "spendby")), "TIMESTAMP '2024-02-01' AS load_ts")
+    days = [date(2024, 1, 2), date(2024, 1, 3)]
+    assert [tuple(r) for r in marts.statements(txns, busy).orderBy("custno", "line_no").collect()] == [
+        (1, 1, days[0], 4, -4, -4), (1, 2, days[0], 5, 1.5, -2.5), (1, 3, days[1], None, 2, -0.5), (1, 4, days[1], 3, None, -0.5),
+        (1, 5, None, 8, 1, 0.5), (1, 6, None, 9, 8, 8.5), (2, 1, None, 1, None, 0),
+    ]
+
+
+def test_statements_of_busy_customers(spark, small_dir):
+    txns = spark.read.parquet(f"{small_dir}/txns.parquet")
+    assert txns.groupBy("custno").count().where("count > 20").count()
+    assert_same_bag(marts.statements(txns, busy=20), small_dir, marts.CUSTOMER_STATEMENT_PUBLISH_SQL)
+
+
+def test_statements_are_dealt_out_once_in_their_order(spark, small_dir, tmp_path):
+    rows = marts.statements(spark.read.parquet(f"{small_dir}/txns.parquet"), busy=20).orderBy(*marts.STATEMENT_ORDER)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "SortMergeJoin" not in plan
+    with session_conf(spark, spark__sql__adaptive__coalescePartitions__enabled="false"):
+        rows.write.parquet(str(tmp_path / "out"))
+    files = [pq.read_table(file, columns=["custno", "line_no"]).to_pylist() for file in sorted((tmp_path / "out").glob("part-*.parquet"))]
+    places = [tuple(r.values()) for lines in files for r in lines]
+    assert len(files) > 3 and places == sorted(places)
+
+
 def test_stock_daily_bars(spark, small_dir):
     assert_same_bag(stock_bars.stock_daily_bars(spark, small_dir), small_dir, stock_bars.STOCK_DAILY_BARS_SQL)
 

@@ -35,6 +35,11 @@ def test_sorted_transactions_are_written_by_more_tasks(spark, small_dir, tmp_pat
     assert len(glob.glob(f"{tmp_path}/out/*.parquet")) > 2 * USUAL
 
 
+def test_statements_are_written_by_more_tasks(spark, small_dir, tmp_path, many_splits):
+    marts.customer_statement_publish(spark, small_dir, str(tmp_path / "out"))
+    assert len(glob.glob(f"{tmp_path}/out/*.parquet")) > 2 * USUAL
+
+
 def test_unusual_amounts_are_set_aside_by_more_tasks(spark, small_dir, tmp_path, many_splits):
     outliers.txn_amount_outliers(spark, small_dir, out_dir=str(tmp_path / "out"))
     assert len(glob.glob(f"{tmp_path}/out/part=clean/*.parquet")) > 2 * USUAL
